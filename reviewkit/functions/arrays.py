@@ -1,0 +1,28 @@
+"""Small array helpers used by the set and ranking operators."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def shared_items(a, b) -> Column:
+    """Sorted intersection of two arrays."""
+    return F.sort_array(F.array_intersect(_col(a), _col(b)))
+
+
+def list_to_set(items) -> Column:
+    """Sorted array without repeats."""
+    return F.sort_array(F.array_distinct(_col(items)))
+
+
+def array_head(items, k: int) -> Column:
+    """First ``k`` items of an array."""
+    return F.slice(_col(items), 1, k)
+
+
+def field_at(items, i: int) -> Column:
+    """Item at zero-based position ``i``, NULL when out of range."""
+    return F.get(_col(items), i)
