@@ -34,8 +34,10 @@ from reviewkit.schema import CSV_HEADER, NUMERIC_FIELDS, REVIEW_SCHEMA
 BOM = "\ufeff"
 
 # One field after a separating comma: either a quoted field with doubled
-# quotes inside, or a run of characters without comma or quote.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# quotes inside, or a run of characters without comma or quote.  The quoted
+# form is written as an unrolled loop with possessive quantifiers, so the
+# regex engine iterates over long texts instead of recursing per character.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
