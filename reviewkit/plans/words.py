@@ -35,18 +35,20 @@ def word_list(text, stripped: bool = False):
 
 
 def review_year_words(
-    reviews: DataFrame, tz: str = "UTC", stripped: bool = False, extra: tuple[str, ...] = ()
+    reviews: DataFrame,
+    tz: str = "UTC",
+    stripped: bool = False,
+    extra: tuple[str, ...] = (),
+    distinct: bool = True,
 ) -> DataFrame:
     """One row per word occurrence: ``review_year``, ``word`` (plus ``extra`` columns).
 
-    Records are taken once per ``review_id``; NULL time or text is skipped.
+    With ``distinct`` records are taken once per ``review_id``, otherwise every
+    row counts.  NULL time or text is skipped.
     """
-    records = distinct_reviews(
-        reviews.filter(F.col("epoch_s").isNotNull() & F.col("text").isNotNull()),
-        "epoch_s",
-        "text",
-        *extra,
-    )
+    records = reviews.filter(F.col("epoch_s").isNotNull() & F.col("text").isNotNull())
+    if distinct:
+        records = distinct_reviews(records, "epoch_s", "text", *extra)
     return records.select(
         epoch_to_year("epoch_s", tz).alias("review_year"),
         *extra,
@@ -68,10 +70,15 @@ def rank_words(counts: DataFrame, k: int | None, keys=("review_year",)) -> DataF
 
 
 def top_words_from_reviews(
-    reviews: DataFrame, k: int = TOP_WORDS, tz: str = "UTC", stripped: bool = False
+    reviews: DataFrame,
+    k: int = TOP_WORDS,
+    tz: str = "UTC",
+    stripped: bool = False,
+    distinct: bool = True,
 ) -> DataFrame:
     """Top ``k`` words per year of a review DataFrame."""
-    ranked = rank_words(count_words(review_year_words(reviews, tz, stripped)), k)
+    words = review_year_words(reviews, tz, stripped, distinct=distinct)
+    ranked = rank_words(count_words(words), k)
     return ranked.select("review_year", "word", "n", "rnk")
 
 
