@@ -16,6 +16,7 @@ from reviewkit.sources.delivery import (
 from reviewkit.sources.files import (
     scan_delimited,
     scan_delimited_lines,
+    lines_of_files,
     scan_delivery_files,
     scan_lines,
     scan_reviews_csv,
@@ -32,6 +33,7 @@ __all__ = [
     "read_reviews",
     "read_table",
     "scan_delimited",
+    "lines_of_files",
     "scan_delimited_lines",
     "scan_delivery_files",
     "scan_lines",
