@@ -24,7 +24,8 @@ TOP_LIST = 100
 TOP_HELPFUL = 3
 MIN_VOTES = 5
 
-_BEST_FIRST = [F.col("score").desc(), F.col("product_id").asc()]
+def _best_first():
+    return [F.col("score").desc(), F.col("product_id").asc()]
 
 
 def scored_records(reviews: DataFrame, distinct: bool = True) -> DataFrame:
@@ -43,7 +44,7 @@ def scored_records(reviews: DataFrame, distinct: bool = True) -> DataFrame:
 
 def top_products_from_records(records: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Each user's ``k`` best-scored records (score descending, then product id)."""
-    return top_k_per_group(records, ["user_id"], _BEST_FIRST, k).select(
+    return top_k_per_group(records, ["user_id"], _best_first(), k).select(
         "user_id", "product_id", "score", "rnk"
     )
 
