@@ -10,7 +10,7 @@ component diameter rather than the diameter itself.
 
 Every round is a few equi-joins and a ``min`` aggregation; the label table is
 checkpointed to the shared checkpoint folder so plans stay short and a lost
-executor recomputes at most one round.  The driver only receives one count
+executor recomputes at most one round.  The Spark driver only receives one count
 per round to detect convergence.
 """
 

@@ -224,7 +224,7 @@ def product_variant_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``product_reviews`` view.
+# Expected-result SQL (DuckDB) over a ``product_reviews`` view.
 
 _LIKED_SQL = """(SELECT DISTINCT user_id, product_id FROM product_reviews
     WHERE score >= 4 AND user_id IS NOT NULL AND product_id IS NOT NULL)"""

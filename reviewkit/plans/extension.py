@@ -78,7 +78,7 @@ def grouped_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``product_reviews`` view.
+# Expected-result SQL (DuckDB) over a ``product_reviews`` view.
 
 USER_SCRIPT_TRANSFORM_SQL = """
 SELECT review_id, CAST(year(make_timestamp(epoch_s * 1000000)) AS INT) AS review_year

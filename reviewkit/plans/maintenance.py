@@ -246,7 +246,7 @@ def late_arriving_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_reviews(read_reviews(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over views of the tables.
+# Expected-result SQL (DuckDB) over views of the tables.
 
 DISTINCT_REVIEWS_SQL = "SELECT DISTINCT * FROM product_reviews"
 

@@ -177,7 +177,7 @@ def yearly_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``product_reviews`` view.
+# Expected-result SQL (DuckDB) over a ``product_reviews`` view.
 
 _SCORED = """(SELECT DISTINCT * FROM product_reviews
               WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL)"""

@@ -23,7 +23,7 @@ from reviewkit.sources.tables import read_reviews
 
 TOP_WORDS = 10
 
-# Words as the reference SQL dialect writes them (RE2 syntax).
+# Words as the expected-result SQL writes them (DuckDB, RE2 syntax).
 _SQL_WORDS = r"regexp_extract_all(text, '[^,;\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+')"
 _SQL_STRIPPED = r"string_split_regex(regexp_replace(text, '[.!?\-]', '', 'g'), '[ \t\n\x0b\f\r]')"
 _SQL_YEAR = "CAST(year(make_timestamp(epoch_s * 1000000)) AS INT)"
@@ -150,7 +150,7 @@ def product_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("product_id", "word", "n", "rnk")
 
 
-# Reference SQL (DuckDB) over a ``product_reviews`` view.
+# Expected-result SQL (DuckDB) over a ``product_reviews`` view.
 
 TOP_WORDS_PER_YEAR_SQL = f"""
 SELECT review_year, word, count(*) AS n,

@@ -96,7 +96,7 @@ def parse_file(lines):
     return good, bad
 
 
-def reference_records(tables_dir: str):
+def plain_records(tables_dir: str):
     """(good rows, bad rows) over the delivery-line table of ``tables_dir``."""
     con = duckdb.connect()
     rows = con.execute(

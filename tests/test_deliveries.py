@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from reviewkit.plans import deliveries, maintenance
 from reviewkit.sources.delivery import bad_records, good_records, parse_deliveries
 from reviewkit.sources.files import scan_delimited_lines
-from tests.csv_reference import reference_records
+from tests.csv_plain_reader import plain_records
 from tests.oracle import normalized
 
 
-def test_ingest_matches_reference_reader(spark, sf01):
-    good, bad = reference_records(sf01)
+def test_ingest_matches_plain_reader(spark, sf01):
+    good, bad = plain_records(sf01)
     assert normalized(deliveries.review_csv_ingest(spark, sf01).collect()) == normalized(good)
     assert normalized(deliveries.csv_bad_records(spark, sf01).collect()) == normalized(bad)
 
@@ -73,14 +73,14 @@ def test_quote_blind_scan_shifts_columns(spark):
 def test_delivery_report_accounts_for_every_record(spark, sf01):
     report = deliveries.csv_delivery_file_report(spark, sf01)
     totals = report.agg(F.sum("n_good"), F.sum("n_bad"), F.sum("n_new_ids"), F.sum("n_known_ids")).first()
-    good, bad = reference_records(sf01)
+    good, bad = plain_records(sf01)
     assert totals[0] == len(good) and totals[1] == len(bad)
     assert totals[2] + totals[3] == totals[0]
 
 
 def test_upsert_takes_last_delivery(spark, sf01):
     merged = {r.review_id: r for r in maintenance.reviews_upsert_from_csv(spark, sf01).collect()}
-    good, _ = reference_records(sf01)
+    good, _ = plain_records(sf01)
     last = {}
     for row in sorted(good, key=lambda r: (r[12], r[10], r[11])):
         if row[0] is not None:

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables."""
+"""Every query with expected-result SQL matches DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf01, module, name):
+def test_matches_expected_sql(spark, sf01, module, name):
     df = getattr(module, name)(spark, sf01)
     assert_same_rows(df, sf01, getattr(module, name.upper() + "_SQL"))
 
@@ -65,7 +65,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[c[1] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, module, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd, module, name):
     df = getattr(module, name)(spark, odd)
     assert_same_rows(df, odd, getattr(module, name.upper() + "_SQL"))
 
