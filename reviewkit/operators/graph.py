@@ -1,17 +1,18 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round takes the smallest
-label over its neighbours and then jumps to its label's label.  Labels only
-decrease and always name a node of the same component, so the fixed point
-labels every node with the smallest id of its component.  Pointer jumping
-halves label chains, so the number of rounds grows with the logarithm of the
-component diameter rather than the diameter itself.
-
-Every round is a few equi-joins and a ``min`` aggregation; the label table is
-checkpointed to the shared checkpoint folder so plans stay short and a lost
-executor recomputes at most one round.  The Spark driver only receives one count
-per round to detect convergence.
+Alternating large-star and small-star steps: each step looks at every node
+with its neighbours and hangs neighbours on the smallest of them, the first
+step for the larger neighbours, the second for the smaller ones.  Both keep
+the components as they are and shorten every path, so the edges become one
+star per component, around its smallest id, after a number of rounds that
+grows with the logarithm of the graph's size, also for long chains.
+
+A step is one ``min`` per node (combined before the shuffle) and one equi-join
+whose other side has one row per node, so Spark can split the neighbours of a
+hub over many tasks.  Each round is written to the shared folder and read
+back: plans stay short, size estimates start afresh and a lost executor costs
+at most one round.  The Spark driver receives one row per round, a checksum of
+the edges that shows when nothing changes any more.
 """
 
 from __future__ import annotations
@@ -19,52 +20,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewkit.workspace import cut_lineage
-
-MAX_ROUNDS = 100
+from reviewkit.workspace import stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(node, component, component_size)`` for every node that has an edge.
+    """``(node, component, component_size)`` for every node that has an edge to another node.
 
-    ``component`` is the smallest node id of the node's component.
+    ``component`` is the smallest node id of the node's component.  Ids may
+    have any type that can be ordered; edges with a NULL end are ignored.
     """
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .filter(F.col("a") != F.col("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .distinct()
+    ends = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
+    links = _stored_edges(
+        ends.filter(F.col("s") != F.col("d")).select(
+            F.greatest("s", "d").alias("child"), F.least("s", "d").alias("parent")
+        )
     )
-    both = cut_lineage(both)
-    labels = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("label")
+    before = None
+    while (now := _checksum(links)) != before:
+        before = now
+        links = _stored_edges(_small_star(_large_star(links)))
+    sizes = links.groupBy("parent").agg((F.count(F.lit(1)) + 1).alias("component_size"))
+    members = links.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(
+        sizes.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
     )
-    labels = cut_lineage(labels)
-    for _ in range(MAX_ROUNDS):
-        neighbour_min = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-            .groupBy("a")
-            .agg(F.min("lb").alias("nl"))
-        )
-        stepped = labels.join(neighbour_min.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "component_size"
+    return members.join(sizes.withColumnRenamed("parent", "component"), "component").select(
+        "node", "component", "component_size"
+    )
+
+
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    return stored(edges.distinct(), "components")
+
+
+def _checksum(links: DataFrame) -> tuple:
+    mixed = F.xxhash64("child", "parent").cast("decimal(20,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on the smallest of the node and its neighbours."""
+    both_ways = links.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("child").alias("node"), F.col("parent").alias("other")),
+                F.struct(F.col("parent").alias("node"), F.col("child").alias("other")),
+            )
+        ).alias("e")
+    ).select("e.node", "e.other")
+    smallest = both_ways.groupBy("node").agg(F.min("other").alias("low"))
+    return (
+        both_ways.filter(F.col("other") > F.col("node"))
+        .join(smallest, "node")
+        .select(F.col("other").alias("child"), F.least("node", "low").alias("parent"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of these neighbours."""
+    smallest = links.groupBy("child").agg(F.min("parent").alias("low"))
+    moved = (
+        links.join(smallest, "child")
+        .filter(F.col("parent") != F.col("low"))
+        .select(F.col("parent").alias("child"), F.col("low").alias("parent"))
     )
+    return moved.unionByName(smallest.withColumnRenamed("low", "parent"))

@@ -60,3 +60,13 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str):
+    """Write ``df`` as Parquet into a folder of its own and return it reread.
+
+    Unlike a checkpoint, the reread table's size is known to the optimizer.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
