@@ -80,31 +80,31 @@ def balancing_factors(strata: DataFrame, targets: DataFrame, most: float = MOST_
     rate is its prior times the factor, at most ``most``.  Words supplied grow
     with the factor, so a Newton step follows the slope of their sum, kept to
     one unit at most, until all sources are at their targets.  Where every
-    rate is at its limit the sum is flat, and the slope without limits leads
-    back.
+    rate is beyond its limit the sum is flat, and the factor returns to the
+    edge of the limits.
     """
     state = stored(targets.withColumn("tilt", F.lit(0.0)), "mixing")
     while True:
         rate = F.col("prior") * F.exp("tilt")
-        free = rate <= most
+        free = rate <= most * (1 + 1e-12)
         supply = (
             strata.join(state, F.col("of_source").eqNullSafe(F.col("source")))
             .groupBy("of_source")
             .agg(
                 F.sum(F.col("words") * F.least(rate, F.lit(float(most)))).alias("supplied"),
                 F.sum(F.when(free, F.col("words") * rate).otherwise(0.0)).alias("slope"),
-                F.sum(F.col("words") * rate).alias("unlimited"),
+                F.max(F.when(F.col("words") > 0, F.log(F.lit(float(most)) / F.col("prior")))).alias("edge"),
             )
         )
         gap = F.col("target") - F.col("supplied")
-        slope = F.when(F.col("slope") > 0, F.col("slope")).when(F.col("unlimited") > 0, F.col("unlimited"))
-        step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), gap / slope))
+        newton = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), gap / F.col("slope")))
+        step = F.when(F.col("slope") > 0, newton).when(gap < 0, F.col("edge") - F.col("tilt"))
         moving = F.abs(gap) > TOLERANCE * F.greatest(F.col("target"), F.lit(1.0))
         state = stored(
             state.join(supply, F.col("of_source").eqNullSafe(F.col("source")), "left").select(
                 *targets.columns,
-                (F.col("tilt") + F.when(moving & slope.isNotNull(), step).otherwise(0.0)).alias("tilt"),
-                (moving & slope.isNotNull()).alias("moving"),
+                (F.col("tilt") + F.when(moving & step.isNotNull(), step).otherwise(0.0)).alias("tilt"),
+                (moving & step.isNotNull()).alias("moving"),
             ),
             "mixing",
         )
