@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewkit.llm.hash_filter import HashFilter
 from reviewkit.llm.near_groups import (
     FEATURES,
     PLACES,
     SIGNATURE,
-    DigestFilter,
     feature_lists,
     near_groups,
     new_items,
@@ -115,7 +115,7 @@ def document_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sign, schema)
 
 
-def shingle_features(docs: DataFrame, wanted: DigestFilter) -> DataFrame:
+def shingle_features(docs: DataFrame, wanted: HashFilter) -> DataFrame:
     """The shingles of the wanted documents, repeated ones numbered."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,8 @@ is compared with the band's smallest item.  Copies of one content are then in
 one component, and only items that a band shares with another component are
 compared again, each with the items of the other components.  A sketch of one
 bit per signature place rules out pairs far below the threshold before any
-features are fetched.
+features are fetched, and filters of a fixed size keep bands and items that
+cannot matter from being shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from reviewkit.llm.hash_filter import HashFilter, digest_hash
 from reviewkit.llm.text_arrays import mix
 from reviewkit.operators.graph import connected_components
 from reviewkit.workspace import stored
@@ -31,8 +33,6 @@ PLACES = 128
 #: Sketches of a pair at the threshold of 0.8 differ in 13 of 128 bits on average, with a
 #: standard deviation of 3.4; pairs that differ in more bits than this are not compared.
 MOST_SKETCH_BITS = 30
-#: Bits of the digest filter: 2 MB, whatever the number of items.
-FILTER_BITS = 24
 
 SIGNATURE = StructType(
     [StructField("item", BinaryType()), StructField("bands", ArrayType(LongType()))]
@@ -57,28 +57,8 @@ def signature_arrays(places: np.ndarray, n_bands: int, rows: int) -> list[pa.Arr
     return [lists, pa.array(np.ascontiguousarray(sketch[:, 0])), pa.array(np.ascontiguousarray(sketch[:, 1]))]
 
 
-class DigestFilter:
-    """A set of digests that may also contain others, in ``2 ** FILTER_BITS`` bits."""
-
-    def __init__(self, items: DataFrame):
-        place = F.conv(F.hex(F.substring("item", 1, 4)), 16, 10).cast("bigint") % (1 << FILTER_BITS)
-        words = (
-            items.select(place.alias("place"))
-            .groupBy(F.shiftright("place", 5).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 32 as int))")).alias("bits"))
-            .toArrow()
-        )
-        self.words = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-        self.words[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
-        self.empty = words.num_rows == 0
-
-    def holds(self, digest: bytes) -> bool:
-        place = int.from_bytes(digest[:4], "big") % (1 << FILTER_BITS)
-        return bool(int(self.words[place >> 5]) >> (place & 31) & 1)
-
-
 def near_groups(
-    signatures: DataFrame, features_of: Callable[[DigestFilter], DataFrame], similarity: float = 0.8
+    signatures: DataFrame, features_of: Callable[[HashFilter], DataFrame], similarity: float = 0.8
 ) -> DataFrame:
     """``(item, group)`` for every item with a near duplicate; ``group`` is its smallest item.
 
@@ -87,16 +67,19 @@ def near_groups(
     the filter holds; rows may repeat.  A feature that an item has several
     times must appear as several different numbers.
     """
-    all_places = signatures.select("item", "sketch_0", "sketch_1", F.explode("bands").alias("band"))
-    leaders = all_places.groupBy("band").agg(
-        F.min(F.struct("item", "sketch_0", "sketch_1")).alias("other"), F.count(F.lit(1)).alias("n")
+    bands = signatures.select(F.explode("bands").alias("band")).groupBy("band").count()
+    shared = stored(bands.filter("count > 1").select("band"), "near_groups")
+    candidates = signatures.withColumn("bands", HashFilter(shared, "band").kept("bands"))
+    places = stored(
+        candidates.select("item", "sketch_0", "sketch_1", F.explode("bands").alias("band")).join(shared, "band"),
+        "near_groups",
     )
-    places = stored(all_places.join(leaders.filter("n > 1").drop("n"), "band"), "near_groups")
+    leaders = places.groupBy("band").agg(F.min(F.struct("item", "sketch_0", "sketch_1")).alias("other"))
     alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
-    first = places.filter((F.col("item") != F.col("other.item")) & alike)
+    first = places.join(leaders, "band").filter((F.col("item") != F.col("other.item")) & alike)
     links = _verified(first.select("item", F.col("other.item").alias("other")), features_of, similarity)
     groups = stored(connected_components(links, "item", "other").select("node", "component"), "near_groups")
-    more = _verified(_across_groups(places.drop("other"), groups), features_of, similarity)
+    more = _verified(_across_groups(places, groups), features_of, similarity)
     if not more.isEmpty():
         joined = links.unionByName(more)
         groups = connected_components(joined, "item", "other").select("node", "component")
@@ -136,13 +119,14 @@ def _across_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("item", F.col("other_item").alias("other"))
 
 
-def _verified(pairs: DataFrame, features_of: Callable[[DigestFilter], DataFrame], similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, features_of: Callable[[HashFilter], DataFrame], similarity: float) -> DataFrame:
     """The pairs whose features have at least the given Jaccard similarity."""
     pairs = stored(
         pairs.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).distinct(),
         "near_groups",
     )
-    wanted = DigestFilter(pairs.select(F.explode(F.array("item", "other")).alias("item")))
+    ends = pairs.select(F.explode(F.array("item", "other")).alias("item"))
+    wanted = HashFilter(ends.select(digest_hash("item").alias("hash")), "hash")
     if wanted.empty:
         return pairs
     features = stored(features_of(wanted).dropDuplicates(["item"]), "near_groups")
@@ -162,11 +146,12 @@ def feature_lists(items: list[bytes], owner: np.ndarray, features: np.ndarray) -
     return pa.RecordBatch.from_arrays([pa.array(items, pa.binary()), lists], ["item", "features"])
 
 
-def new_items(digests: Iterator[bytes], wanted: DigestFilter, seen: set[bytes]) -> list[int]:
+def new_items(digests: list[bytes], wanted: HashFilter, seen: set[bytes]) -> list[int]:
     """Positions of the digests that the filter holds and this task has not met before."""
+    hashes = np.frombuffer(b"".join(digests), ">i8")[::2].astype(np.int64)
     found = []
-    for i, digest in enumerate(digests):
-        if wanted.holds(digest) and digest not in seen:
-            seen.add(digest)
+    for i in np.flatnonzero(wanted.holds(hashes)).tolist():
+        if digests[i] not in seen:
+            seen.add(digests[i])
             found.append(i)
     return found
