@@ -22,10 +22,9 @@ from pyspark.sql.types import StructType
 
 from reviewkit.llm.hash_filter import HashFilter
 from reviewkit.llm.near_groups import (
-    FEATURES,
+    BODIES,
     PLACES,
     SIGNATURE,
-    feature_lists,
     near_groups,
     new_items,
     signature_arrays,
@@ -115,8 +114,14 @@ def document_signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(sign, schema)
 
 
-def shingle_features(docs: DataFrame, wanted: HashFilter) -> DataFrame:
-    """The shingles of the wanted documents, repeated ones numbered."""
+def numbered_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text, repeated ones told apart by their number."""
+    owner, hashes = shingles(texts)
+    return owner, mix(hashes + _occurrence(owner, hashes).astype(np.uint64))
+
+
+def wanted_texts(docs: DataFrame, wanted: HashFilter) -> DataFrame:
+    """``(item, body)`` of the documents whose digests the filter holds."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -124,12 +129,10 @@ def shingle_features(docs: DataFrame, wanted: HashFilter) -> DataFrame:
             for piece in pieces(batch, "text"):
                 digests = _digests(Texts(piece.column("text")))
                 found = new_items(digests, wanted, seen)
-                if found:
-                    owner, hashes = shingles(Texts(piece.column("text").take(pa.array(found))))
-                    numbered = mix(hashes + _occurrence(owner, hashes).astype(np.uint64))
-                    yield feature_lists([digests[i] for i in found], owner, numbered)
+                items = pa.array([digests[i] for i in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([items, piece.column("text").take(pa.array(found, pa.int64()))], BODIES.names)
 
-    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(fetch, FEATURES)
+    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(fetch, BODIES)
 
 
 def near_document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -143,7 +146,8 @@ def near_document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     signed = stored(document_signatures(docs), "near_documents")
     contents = signed.filter(F.col("item").isNotNull()).groupBy("item").agg(F.min("doc_id").alias("first_id"))
     signatures = signed.filter(F.col("bands").isNotNull()).select(*SIGNATURE.names).dropDuplicates(["item"])
-    groups = stored(near_groups(signatures, lambda wanted: shingle_features(docs, wanted), similarity), "near_documents")
+    groups = near_groups(signatures, lambda wanted: wanted_texts(docs, wanted), numbered_shingles, similarity)
+    groups = stored(groups, "near_documents")
     grouped = contents.join(groups, "item")
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("group_id"))
     classes = contents.join(grouped.select("item", "group").join(smallest, "group"), "item", "left").select(

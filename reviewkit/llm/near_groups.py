@@ -16,16 +16,16 @@ cannot matter from being shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from reviewkit.llm.hash_filter import HashFilter, digest_hash
-from reviewkit.llm.text_arrays import mix
+from reviewkit.llm.text_arrays import Texts, mix, pieces
 from reviewkit.operators.graph import connected_components
 from reviewkit.workspace import stored
 
@@ -38,7 +38,10 @@ SIGNATURE = StructType(
     [StructField("item", BinaryType()), StructField("bands", ArrayType(LongType()))]
     + [StructField(c, LongType()) for c in ("sketch_0", "sketch_1")]
 )
-FEATURES = StructType([StructField("item", BinaryType()), StructField("features", ArrayType(LongType()))])
+BODIES = StructType([StructField("item", BinaryType()), StructField("body", StringType())])
+#: Finds the features of several texts: for each feature the number of its text and a hash, sorted by
+#: both. What a text holds several times may appear as several different features.
+Features = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
 
 def signature_arrays(places: np.ndarray, n_bands: int, rows: int) -> list[pa.Array]:
@@ -58,14 +61,16 @@ def signature_arrays(places: np.ndarray, n_bands: int, rows: int) -> list[pa.Arr
 
 
 def near_groups(
-    signatures: DataFrame, features_of: Callable[[HashFilter], DataFrame], similarity: float = 0.8
+    signatures: DataFrame,
+    bodies_of: Callable[[HashFilter], DataFrame],
+    features: Features,
+    similarity: float = 0.8,
 ) -> DataFrame:
     """``(item, group)`` for every item with a near duplicate; ``group`` is its smallest item.
 
     ``signatures`` has the columns of ``SIGNATURE``, one row per item.
-    ``features_of`` returns ``(item, features)`` at least for the items that
-    the filter holds; rows may repeat.  A feature that an item has several
-    times must appear as several different numbers.
+    ``bodies_of`` returns the texts of the items whose digests the filter
+    holds, as ``(item, body)``; rows may repeat.
     """
     bands = signatures.select(F.explode("bands").alias("band")).groupBy("band").count()
     shared = stored(bands.filter("count > 1").select("band"), "near_groups")
@@ -77,9 +82,9 @@ def near_groups(
     leaders = places.groupBy("band").agg(F.min(F.struct("item", "sketch_0", "sketch_1")).alias("other"))
     alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
     first = places.join(leaders, "band").filter((F.col("item") != F.col("other.item")) & alike)
-    links = _verified(first.select("item", F.col("other.item").alias("other")), features_of, similarity)
+    links = _verified(first.select("item", F.col("other.item").alias("other")), bodies_of, features, similarity)
     groups = stored(connected_components(links, "item", "other").select("node", "component"), "near_groups")
-    more = _verified(_across_groups(places, groups), features_of, similarity)
+    more = _verified(_across_groups(places, groups), bodies_of, features, similarity)
     if not more.isEmpty():
         joined = links.unionByName(more)
         groups = connected_components(joined, "item", "other").select("node", "component")
@@ -119,7 +124,9 @@ def _across_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select("item", F.col("other_item").alias("other"))
 
 
-def _verified(pairs: DataFrame, features_of: Callable[[HashFilter], DataFrame], similarity: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, bodies_of: Callable[[HashFilter], DataFrame], features: Features, similarity: float
+) -> DataFrame:
     """The pairs whose features have at least the given Jaccard similarity."""
     pairs = stored(
         pairs.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).distinct(),
@@ -129,21 +136,30 @@ def _verified(pairs: DataFrame, features_of: Callable[[HashFilter], DataFrame],
     wanted = HashFilter(ends.select(digest_hash("item").alias("hash")), "hash")
     if wanted.empty:
         return pairs
-    features = stored(features_of(wanted).dropDuplicates(["item"]), "near_groups")
-    shared = F.size(F.array_intersect("features", "other_features"))
-    union = F.size("features") + F.size("other_features") - shared
-    others = features.select(F.col("item").alias("other"), F.col("features").alias("other_features"))
-    return stored(
-        pairs.join(features, "item").join(others, "other").filter(shared >= similarity * union - 1e-9).select("item", "other"),
-        "near_groups",
-    )
-
-
-def feature_lists(items: list[bytes], owner: np.ndarray, features: np.ndarray) -> pa.RecordBatch:
-    """A batch of ``FEATURES`` from features sorted by the number of their item."""
-    offsets = np.searchsorted(owner, np.arange(len(items) + 1)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(features.view(np.int64)))
-    return pa.RecordBatch.from_arrays([pa.array(items, pa.binary()), lists], ["item", "features"])
+    bodies = stored(bodies_of(wanted).dropDuplicates(["item"]), "near_groups")
+    others = bodies.select(F.col("item").alias("other"), F.col("body").alias("other_body"))
+    both = pairs.join(bodies, "item").join(others, "other")
+    alike = jaccard("body", "other_body", features) >= similarity - 1e-12
+    return stored(both.filter(alike).select("item", "other"), "near_groups")
+
+
+def jaccard(one: str, two: str, features: Features) -> Column:
+    """Jaccard similarity of the features of two text columns."""
+
+    @F.arrow_udf(DoubleType())
+    def compared(ones: pa.Array, twos: pa.Array) -> pa.Array:
+        results = [np.zeros(0)]
+        for piece in pieces(pa.RecordBatch.from_arrays([ones, twos], ["one", "two"]), "one"):
+            n = piece.num_rows
+            owners, hashes = zip(*(features(Texts(piece.column(c))) for c in ("one", "two")))
+            owner, found = np.concatenate(owners), np.concatenate(hashes)
+            order = np.lexsort((found, owner))
+            owner, found = owner[order], found[order]
+            shared = np.bincount(owner[1:][(found[1:] == found[:-1]) & (owner[1:] == owner[:-1])], minlength=n)
+            results.append(shared / np.maximum(np.bincount(owner, minlength=n) - shared, 1))
+        return pa.array(np.concatenate(results))
+
+    return compared(one, two)
 
 
 def new_items(digests: list[bytes], wanted: HashFilter, seen: set[bytes]) -> list[int]:
