@@ -5,11 +5,12 @@ are candidates; a pair is a link only if the exact Jaccard similarity of their
 features reaches the threshold, and groups are the connected components of the
 links.
 
-A band shared by many items never leads to all their pairs.  First every item
-is compared with the band's smallest item.  Copies of one content are then in
-one component, and only items that a band shares with another component are
-compared again, each with the items of the other components.  A sketch of one
-bit per signature place rules out pairs far below the threshold before any
+A band shared by many items never leads to all their pairs.  Every item is
+compared with one leader of each of its bands, and as every band draws its own
+leader, the copies of one content meet many different ones.  Where a band is
+then still split between components, a few items are compared pair by pair,
+and many with a leader of another component.  A sketch of one bit per
+signature place rules out pairs far below the threshold before any
 features are fetched, and filters of a fixed size keep bands and items that
 cannot matter from being shuffled.
 """
@@ -33,14 +34,16 @@ PLACES = 128
 #: Sketches of a pair at the threshold of 0.8 differ in 13 of 128 bits on average, with a
 #: standard deviation of 3.4; pairs that differ in more bits than this are not compared.
 MOST_SKETCH_BITS = 30
+#: In a band of at most so many items, all pairs between components are compared.
+FEW_ITEMS = 12
 
 SIGNATURE = StructType(
     [StructField("item", BinaryType()), StructField("bands", ArrayType(LongType()))]
     + [StructField(c, LongType()) for c in ("sketch_0", "sketch_1")]
 )
 BODIES = StructType([StructField("item", BinaryType()), StructField("body", StringType())])
-#: Finds the features of several texts: for each feature the number of its text and a hash, sorted by
-#: both. What a text holds several times may appear as several different features.
+#: Finds the features of several texts: for each the number of its text and a hash. Equal ones count
+#: once, so what shall count several times has to appear as different features.
 Features = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
 
@@ -79,7 +82,7 @@ def near_groups(
         candidates.select("item", "sketch_0", "sketch_1", F.explode("bands").alias("band")).join(shared, "band"),
         "near_groups",
     )
-    leaders = places.groupBy("band").agg(F.min(F.struct("item", "sketch_0", "sketch_1")).alias("other"))
+    leaders = places.groupBy("band").agg(_drawn("item", "sketch_0", "sketch_1").alias("other"))
     alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
     first = places.join(leaders, "band").filter((F.col("item") != F.col("other.item")) & alike)
     links = _verified(first.select("item", F.col("other.item").alias("other")), bodies_of, features, similarity)
@@ -96,32 +99,37 @@ def _alike(a0: str, a1: str, b0: str, b1: str):
     return differing <= MOST_SKETCH_BITS
 
 
-def _across_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band and are in different groups, leaving out none.
+def _drawn(*columns: str) -> Column:
+    """The row of a band that comes first in an order of the band's own."""
+    return F.min_by(F.struct(*columns), F.xxhash64("band", "item"))
 
-    One side of each pair is outside the band's largest group, so the pairs
-    grow with the few items that differ and not with the square of the copies.
-    """
+
+def _across_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that share a band but not a group: all of them in small bands, one for each item in others."""
     own = F.coalesce("component", "item")
     members = places.join(groups, F.col("item") == F.col("node"), "left").select(
         "band", "item", "sketch_0", "sketch_1", own.alias("group")
     )
-    sizes = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
-        sizes.groupBy("band")
-        .agg(F.max(F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .filter("groups > 1")
-        .select("band", F.col("largest.group").alias("main"))
-    )
-    members = stored(members.join(mixed, "band"), "near_groups")
-    others = members.select("band", "main", *[F.col(c).alias(f"other_{c}") for c in ("item", "sketch_0", "sketch_1", "group")])
-    outside = others.filter(F.col("other_group") != F.col("main")).drop("main")
-    different = (F.col("group") != F.col("other_group")) & (
-        (F.col("group") == F.col("main")) | (F.col("item") < F.col("other_item"))
+    columns = ["item", "sketch_0", "sketch_1", "group"]
+    drawn = members.groupBy("band", "group").agg(_drawn(*columns).alias("one"), F.count(F.lit(1)).alias("n"))
+    split = (
+        drawn.groupBy("band")
+        .agg(
+            F.max_by("one", F.struct("n", "group")).alias("main"),
+            F.min_by("one", F.struct("n", "group")).alias("rest"),
+            F.sum("n").alias("n"),
+        )
+        .filter("main.group != rest.group")
     )
-    alike = _alike("sketch_0", "sketch_1", "other_sketch_0", "other_sketch_1")
-    pairs = members.alias("m").join(outside.alias("o"), (F.col("m.band") == F.col("o.band")) & different & alike)
-    return pairs.select("item", F.col("other_item").alias("other"))
+    members = stored(members.join(split, "band"), "near_groups")
+    away = F.when(F.col("group") == F.col("main.group"), F.col("rest")).otherwise(F.col("main"))
+    many = members.filter(F.col("n") > FEW_ITEMS).withColumn("other", away)
+    few = members.filter(F.col("n") <= FEW_ITEMS)
+    others = few.select(F.col("band").alias("other_band"), F.struct(*columns).alias("other"))
+    different = (F.col("group") != F.col("other.group")) & (F.col("item") < F.col("other.item"))
+    met = few.join(others, (F.col("band") == F.col("other_band")) & different).drop("other_band")
+    alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
+    return many.unionByName(met).filter(alike).select("item", F.col("other.item").alias("other"))
 
 
 def _verified(
@@ -151,17 +159,26 @@ def jaccard(one: str, two: str, features: Features) -> Column:
         results = [np.zeros(0)]
         for piece in pieces(pa.RecordBatch.from_arrays([ones, twos], ["one", "two"]), "one"):
             n = piece.num_rows
-            owners, hashes = zip(*(features(Texts(piece.column(c))) for c in ("one", "two")))
-            owner, found = np.concatenate(owners), np.concatenate(hashes)
-            order = np.lexsort((found, owner))
-            owner, found = owner[order], found[order]
-            shared = np.bincount(owner[1:][(found[1:] == found[:-1]) & (owner[1:] == owner[:-1])], minlength=n)
-            results.append(shared / np.maximum(np.bincount(owner, minlength=n) - shared, 1))
+            keys = [_keys(*features(Texts(piece.column(c)))) for c in ("one", "two")]
+            total = sum(np.bincount(_owner(k), minlength=n) for k in keys)
+            both = np.sort(np.concatenate(keys))
+            shared = np.bincount(_owner(both[1:][both[1:] == both[:-1]]), minlength=n)
+            results.append(shared / np.maximum(total - shared, 1))
         return pa.array(np.concatenate(results))
 
     return compared(one, two)
 
 
+def _keys(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Distinct features in order, the owner in the upper 20 bits and 44 bits of the hash below."""
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def _owner(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(44)).astype(np.int64)
+
+
 def new_items(digests: list[bytes], wanted: HashFilter, seen: set[bytes]) -> list[int]:
     """Positions of the digests that the filter holds and this task has not met before."""
     hashes = np.frombuffer(b"".join(digests), ">i8")[::2].astype(np.int64)
