@@ -130,17 +130,18 @@ def _rounded(rates: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
     return copies
 
 
-def copies_for_mix(docs: DataFrame, prior: str | None = None) -> DataFrame:
+def copies_for_mix(docs: DataFrame, columns: Sequence[str] | None = None, prior: str | None = None) -> DataFrame:
     """``(row, size, source_size, target, copies)`` for every row of ``docs``.
 
-    ``row`` holds the row as it came.  ``prior`` may name a column with the
+    ``row`` holds the row as it came, or only its ``columns``.  ``prior`` may name a column with the
     rates before balancing; without it all are equal.  NULL sources form a
     source of their own, NULL texts have no words and get no copies unless
     their source's rate is a whole number.  The result does not depend on how
     the rows are stored.
     """
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"),
+        F.struct(*(columns or docs.columns)).alias("row"),
+        F.xxhash64("doc_id").alias("tie"),
         F.col("source").alias("of_source"),
         word_count("text").alias("size"),
         (F.col(prior).cast("double") if prior else F.lit(1.0)).alias("prior"),
@@ -155,8 +156,8 @@ def copies_for_mix(docs: DataFrame, prior: str | None = None) -> DataFrame:
     rated = (
         rows.join(factors, F.col("of_source").eqNullSafe(F.col("source")))
         .withColumn("rate", F.least(F.col("prior") * F.exp("tilt"), F.lit(float(MOST_COPIES))))
-        .withColumn("block", F.pmod(F.xxhash64("row.doc_id", "size"), "blocks"))
-        .select("row", "source", "block", F.xxhash64("row.doc_id").alias("tie"), "size", "source_size", "target", "rate")
+        .withColumn("block", F.pmod(F.xxhash64("tie", "size"), "blocks"))
+        .select("row", "source", "block", "tie", "size", "source_size", "target", "rate")
     )
 
     def settle(group: pa.Table) -> pa.Table:
@@ -179,7 +180,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 def document_mix(spark, tables_dir: str) -> DataFrame:
     """Words of every stored document and the words that the mix takes from it."""
     docs = read_table(spark, tables_dir, "documents")
-    narrow = docs.select("doc_id", "source", "text")
-    return copies_for_mix(narrow).select(
+    return copies_for_mix(docs, ["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
