@@ -33,7 +33,7 @@ def transform_rows(df: DataFrame, command: Sequence[str], output_schema: str) ->
     view = f"_transform_input_{abs(hash((tuple(command), output_schema))) % 10**8}"
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns)
-    script = " ".join(shlex.quote(part) for part in command)
+    script = " ".join(shlex.quote(part) for part in command).replace("\\", "\\\\").replace("'", "\\'")
     tabs = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n'"
     return df.sparkSession.sql(
         f"SELECT TRANSFORM ({cols}) {tabs} USING '{script}' AS ({output_schema}) {tabs} FROM {view}"

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from reviewkit.functions.time import epoch_to_year
 from reviewkit.operators.dedup import distinct_reviews as dedup_reviews
 from reviewkit.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
-from reviewkit.sinks.tables import BUCKET_COL, path_exists, rewrite_buckets, with_bucket, write_table
+from reviewkit.sinks.tables import BUCKET_COL, path_exists, read_buckets, rewrite_buckets, with_bucket, write_table
 from reviewkit.sinks.text import write_delivery_csv
 from reviewkit.sources.delivery import good_records, parse_deliveries
 from reviewkit.sources.files import scan_delivery_files
@@ -114,7 +114,7 @@ def reviews_upsert_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_review_table(spark, table, read_reviews(spark, tables_dir), {"from_delivery": F.lit(False)})
     delivered = good_records(parse_deliveries(read_delivery_lines(spark, tables_dir)))
     upsert_deliveries(spark, table, delivered)
-    return spark.read.parquet(table).select(*REVIEW_COLUMNS, "from_delivery")
+    return read_buckets(spark, table, "review_id").select(*REVIEW_COLUMNS, "from_delivery")
 
 
 def normalized_changes(changes: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def review_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
         return apply_row_effects(current, effects)
 
     rewrite_buckets(spark, table, effects.select("review_id"), "review_id", REVIEW_BUCKETS, recompute)
-    return spark.read.parquet(table).select(*REVIEW_COLUMNS, "last_changed_at")
+    return read_buckets(spark, table, "review_id").select(*REVIEW_COLUMNS, "last_changed_at")
 
 
 def apply_row_effects(current: DataFrame, effects: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ under a name.  ``rewrite_buckets`` merges changes into a table partitioned by
 a hash bucket of its key: only the buckets holding changed keys are read,
 recomputed, checkpointed to the shared checkpoint folder (so the new rows no
 longer depend on the files being replaced) and written back with dynamic
-partition overwrite.
+partition overwrite.  Every rewritten bucket holds one marker row with a NULL
+key, so that a bucket whose rows are all gone is replaced too; ``read_buckets``
+leaves the markers out.
 """
 
 from __future__ import annotations
@@ -68,6 +70,14 @@ def with_bucket(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
 
 
+def read_buckets(spark: SparkSession, table_path: str, key: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a bucketed table, or of some of its buckets."""
+    table = spark.read.parquet(table_path)
+    if buckets is not None:
+        table = table.filter(F.col(BUCKET_COL).isin(list(buckets)))
+    return table.filter(F.col(key).isNotNull()).drop(BUCKET_COL)
+
+
 def rewrite_buckets(
     spark: SparkSession,
     table_path: str,
@@ -92,8 +102,10 @@ def rewrite_buckets(
     ]
     if not touched:
         return
-    current = spark.read.parquet(table_path).filter(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL)
-    new_rows = cut_lineage(with_bucket(recompute(current), key, n_buckets))
+    current = read_buckets(spark, table_path, key, touched)
+    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
+    rows = with_bucket(recompute(current), key, n_buckets).unionByName(markers, allowMissingColumns=True)
+    new_rows = cut_lineage(rows)
     (
         new_rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,8 +1,7 @@
 """Text sinks.
 
 * ``write_single_text``: one JSON object per line in a single file, rows in a
-  given order.  The sort is distributed (range partitioned); only the final
-  concatenation runs in one task.
+  given order.  One task sorts and writes the rows, spilling to disk if needed.
 * ``write_key_value``: ``key<TAB>json(value)`` lines.
 * ``write_tsv_directory``: unquoted tab-separated lines, NULL written as ``\\N``.
 * ``write_delivery_csv``: CSV in the delivery format, header in every file.
@@ -25,18 +24,24 @@ NULL_MARK = "\\N"
 def write_single_text(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
     """Write ``df`` as JSON lines into one file at ``path``, ordered by ``order_by``."""
     (
-        df.orderBy(*order_by)
+        df.repartition(1)
+        .sortWithinPartitions(*order_by)
         .select(F.to_json(F.struct(*df.columns)).alias("value"))
-        .coalesce(1)
         .write.mode("overwrite")
         .text(path)
     )
 
 
 def write_key_value(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Write ``key``, a tab and the JSON form of ``value`` per line."""
+    """Write ``key``, a tab and the JSON form of ``value`` per line.
+
+    Backslashes, tabs and line breaks in a key are written as escapes.
+    """
+    escaped = F.col(key).cast("string")
+    for sign, escape in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(sign), F.lit(escape))
     (
-        df.select(F.concat_ws("\t", F.col(key), F.to_json(F.col(value))).alias("value"))
+        df.select(F.concat_ws("\t", escaped, F.to_json(F.col(value))).alias("value"))
         .write.mode("overwrite")
         .text(path)
     )

@@ -40,11 +40,11 @@ def fingerprint(text: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Stable output folder of ``job`` for the inputs in ``tables_dir``.
+    """A new output folder for one run of ``job`` over the inputs in ``tables_dir``.
 
-    Reruns over the same inputs reuse (and overwrite) the same folder.
+    Results of earlier runs stay readable, and no run meets their tables.
     """
-    return f"{shared_dir(spark)}/reviewkit/{job}/{fingerprint(tables_dir)}"
+    return f"{shared_dir(spark)}/reviewkit/{job}/{fingerprint(tables_dir)}/{uuid.uuid4().hex}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
