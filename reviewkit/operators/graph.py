@@ -1,44 +1,51 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Alternating large-star and small-star steps: each step looks at every node
-with its neighbours and hangs neighbours on the smallest of them, the first
-step for the larger neighbours, the second for the smaller ones.  Both keep
-the components as they are and shorten every path, so the edges become one
-star per component, around its smallest id, after a number of rounds that
-grows with the logarithm of the graph's size, also for long chains.
+Tasks first join the edges they hold with a union-find of bounded size, each
+into one star per component around its smallest id.  Alternating large-star
+and small-star steps then connect the stars of different tasks: each step looks
+at every node with its neighbours and hangs neighbours on the smallest of them,
+the first step for the larger neighbours, the second for the smaller ones.  All
+of these keep the components as they are and shorten paths, so the number of
+rounds grows with the logarithm of the graph's size, also for long chains.
 
 A step is one ``min`` per node (combined before the shuffle) and one equi-join
 whose other side has one row per node, so Spark can split the neighbours of a
 hub over many tasks.  Each round is written to the shared folder and read
 back: plans stay short, size estimates start afresh and a lost executor costs
-at most one round.  The Spark driver receives one row per round, a checksum of
-the edges that shows when nothing changes any more.
+at most one round.  The Spark driver only learns whether any node still has
+two different ones above it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewkit.workspace import stored
 
+#: Nodes that a task's union-find holds before it hands on its stars and starts anew.
+LOCAL_NODES = 500_000
+
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", local_nodes: int = LOCAL_NODES
+) -> DataFrame:
     """``(node, component, component_size)`` for every node that has an edge to another node.
 
-    ``component`` is the smallest node id of the node's component.  Ids may
-    have any type that can be ordered; edges with a NULL end are ignored.
+    ``component`` is the smallest node id of the node's component.  Ids are
+    integers, strings or binary; edges with a NULL end are ignored.
     """
     ends = edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
-    links = _stored_edges(
-        ends.filter(F.col("s") != F.col("d")).select(
-            F.greatest("s", "d").alias("child"), F.least("s", "d").alias("parent")
-        )
+    links = ends.filter(F.col("s") != F.col("d")).select(
+        F.greatest("s", "d").alias("child"), F.least("s", "d").alias("parent")
     )
-    before = None
-    while (now := _checksum(links)) != before:
-        before = now
-        links = _stored_edges(_small_star(_large_star(links)))
+    links = _stored_stars(links, local_nodes)
+    while not _complete(links):
+        links = _stored_stars(_small_star(_large_star(links)), local_nodes)
+    links = links.distinct()
     sizes = links.groupBy("parent").agg((F.count(F.lit(1)) + 1).alias("component_size"))
     members = links.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(
         sizes.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
@@ -48,13 +55,49 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    return stored(edges.distinct(), "components")
-
-
-def _checksum(links: DataFrame) -> tuple:
-    mixed = F.xxhash64("child", "parent").cast("decimal(20,0)")
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+def _stored_stars(links: DataFrame, local_nodes: int) -> DataFrame:
+    """The links with those of each task joined into stars; two tasks may return the same link."""
+    return stored(links.distinct().mapInArrow(_local_stars(local_nodes), links.schema), "components")
+
+
+def _local_stars(local_nodes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+        schema = None
+
+        def root(node):
+            up = above.setdefault(node, node)
+            while up != node:
+                above[node] = above[up]
+                node = above[node]
+                up = above[node]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            found = [(node, root(node)) for node in above]
+            columns = zip(*[link for link in found if link[0] != link[1]])
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        for batch in batches:
+            schema = batch.schema
+            for child, parent in zip(*(column.to_pylist() for column in batch.columns)):
+                low, high = sorted((root(child), root(parent)))
+                above[high] = low
+                if len(above) >= local_nodes:
+                    yield stars()
+                    above.clear()
+        if above:
+            yield stars()
+
+    return join
+
+
+def _complete(links: DataFrame) -> bool:
+    """Whether every node has one parent, or none and stands at the centre of its component."""
+    parent = F.struct(F.col("parent").alias("node"), F.col("parent").alias("up"))
+    child = F.struct(F.col("child").alias("node"), F.col("parent").alias("up"))
+    ups = links.select(F.explode(F.array(child, parent)).alias("e")).groupBy("e.node")
+    return ups.agg(F.min("e.up").alias("low"), F.max("e.up").alias("high")).filter("low != high").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ def plain_components(pairs):
     return {x: root(x) for x in parent}
 
 
-def found(spark, pairs):
+def found(spark, pairs, local_nodes=10):
     edges = spark.createDataFrame(pairs, "src long, dst long")
-    return {r.node: r.component for r in connected_components(edges).collect()}
+    return {r.node: r.component for r in connected_components(edges, local_nodes=local_nodes).collect()}
 
 
 def test_long_chain_with_smallest_beside_largest(spark):
@@ -38,5 +38,11 @@ def test_random_graph_with_loops_repeats_and_nulls(spark):
     assert found(spark, pairs) == plain_components(pairs)
 
 
+def test_string_ids_joined_within_tasks(spark):
+    pairs = [("é", "z"), ("z", "\U0001f600"), ("b", "a"), ("\uffee", "\U0001f600")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    assert {r.node: r.component for r in connected_components(edges).collect()} == plain_components(pairs)
+
+
 def test_no_edges(spark):
     assert found(spark, []) == {}
