@@ -89,7 +89,7 @@ def near_groups(
     groups = stored(connected_components(links, "item", "other").select("node", "component"), "near_groups")
     more = _verified(_across_groups(places, groups), bodies_of, features, similarity)
     if not more.isEmpty():
-        joined = links.unionByName(more)
+        joined = more.unionByName(groups.toDF("item", "other"))
         groups = connected_components(joined, "item", "other").select("node", "component")
     return groups.select(F.col("node").alias("item"), F.col("component").alias("group"))
 
