@@ -6,10 +6,10 @@
   kilobytes however large the group.  The sketch counts small sets exactly.
 * Reviews-per-user quantiles count per (year, user) exactly with a two-phase
   aggregation, then summarize each year with ``percentile_approx``.
-* The yearly top words use lossy counting: each task counts its words and
-  sends only those above ``eps`` of its own word total (plus its local top
-  k), so the shuffle carries no long tail.  Each estimate is at most
-  ``eps * N`` below the true count, where N is the year's word total.
+* The yearly top words use a mergeable frequent-items sketch
+  (``approx_top_k``), built in the scan tasks, so the shuffle carries one sketch
+  per task and year and no long tail.  Estimates stay within ``TOP_WORDS_EPS``
+  of the year's word total.
 * Strongly overlapping user pairs use exact prefix filtering for Jaccard
   similarity, which trades nothing: every pair at the threshold is found.
 """
@@ -31,6 +31,9 @@ SKETCH_LG_K = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 TOP_WORDS_EPS = 0.001
+# The sketch errs by at most 3.5 / (its size) of the total, and its size is at least the number of
+# words it tracks.
+TRACKED_WORDS = int(3.5 / TOP_WORDS_EPS)
 JACCARD_THRESHOLD = 0.5
 MIN_LIKED = 3
 
@@ -76,37 +79,17 @@ def approx_reviews_per_user_quantiles(spark: SparkSession, tables_dir: str) -> D
     )
 
 
-def _lossy_counts(eps: float, k: int):
-    """Per-task word counting that keeps only the heavy words of each year."""
-
-    def count(batches):
-        totals = None
-        for batch in batches:
-            part = batch.groupby(["review_year", "word"], sort=False).size()
-            totals = part if totals is None else totals.add(part, fill_value=0)
-        if totals is None or totals.empty:
-            return
-        frame = totals.rename("n").reset_index()
-        frame["n"] = frame["n"].astype("int64")
-        year_total = frame.groupby("review_year")["n"].transform("sum")
-        local_rank = frame.sort_values(["n", "word"], ascending=[False, True]).groupby("review_year").cumcount()
-        keep = (frame["n"] > eps * year_total) | (local_rank.reindex(frame.index) < k)
-        yield frame[keep]
-
-    return count
-
-
-def lossy_top_words(words: DataFrame, k: int = TOP_WORDS, eps: float = TOP_WORDS_EPS) -> DataFrame:
-    """Top ``k`` words per year from ``(review_year, word)`` rows, counts within ``eps`` of the year's total."""
-    partial = words.mapInPandas(_lossy_counts(eps, k), "review_year int, word string, n long")
-    estimates = partial.groupBy("review_year", "word").agg(F.sum("n").alias("n_est"))
+def frequent_words(words: DataFrame, k: int = TOP_WORDS, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Top ``k`` words per year from ``(review_year, word)`` rows, estimated by a sketch of ``tracked`` words."""
+    top = words.groupBy("review_year").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    estimates = top.select("review_year", F.inline("top").alias("word", "n_est"))
     order = [F.col("n_est").desc(), F.col("word").asc()]
     return top_k_per_group(estimates, ["review_year"], order, k).select("review_year", "word", "n_est", "rnk")
 
 
 def approx_top_words_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each year's ten most used words, estimated by lossy counting."""
-    return lossy_top_words(review_year_words(read_reviews(spark, tables_dir)))
+    """Each year's ten most used words, estimated by a frequent-items sketch."""
+    return frequent_words(review_year_words(read_reviews(spark, tables_dir)))
 
 
 def approx_similar_user_pairs_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
