@@ -76,3 +76,26 @@ def test_incremental_counts_survive_a_restart(spark):
     assert sorted(tuple(r) for r in words.select("review_year", "word", "n").collect()) == want
     counts = {r.product_id: (r.n_reviews, r.n_liked) for r in products.collect()}
     assert counts == {"P0": (14, 6), "P1": (13, 5), "P2": (13, 5)}
+
+
+def test_top_products_stream_writes_only_users_with_new_reviews(spark):
+    # Invented reviews: only U1 appears in the second wave.
+    def review(i, user, score):
+        return (i, f"P{i}", user, None, 0, 0, score, 1293840000, None, "text")
+
+    base = _fresh_dir()
+    landing, out = f"{base}/landing", f"{base}/out"
+    for wave in ([review(i, f"U{i % 3}", 3) for i in range(9)], [review(9, "U1", 5), review(10, "U1", 1)]):
+        spark.createDataFrame(wave, REVIEW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        top = incremental.user_top_products(spark, landing, out, k=3)
+    lists = {}
+    for r in sorted(top.collect(), key=lambda r: r.rnk):
+        lists.setdefault(r.user_id, []).append((r.product_id, r.score))
+    assert lists == {
+        "U0": [("P0", 3), ("P3", 3), ("P6", 3)],
+        "U1": [("P9", 5), ("P1", 3), ("P4", 3)],
+        "U2": [("P2", 3), ("P5", 3), ("P8", 3)],
+    }
+    log = spark.read.parquet(f"{out}/top")
+    last = log.agg(F.max(incremental.BATCH_COL)).first()[0]
+    assert {r.user_id for r in log.filter(F.col(incremental.BATCH_COL) == last).collect()} == {"U1"}
