@@ -104,13 +104,14 @@ def similar_user_pairs_csv(spark: SparkSession, input_path: str, output_path: st
 
 
 def similar_user_pairs_tsv_export(
-    spark: SparkSession, input_path: str, location: str, output_path: str,
+    spark: SparkSession, input_path: str, location: str, output_path: str | None = None,
     reviews_table: str = "delivered_reviews", pairs_table: str = "co_liked_review_pairs",
 ) -> DataFrame:
     """Count co-liked review pairs per user pair; store and export pairs with three or more.
 
     The export holds unquoted ``user_a<TAB>user_b<TAB>products`` lines ordered
-    by ``user_a``, products joined with commas and NULL written as ``\\N``.
+    by ``user_a``, products joined with commas and NULL written as ``\\N``.  It
+    goes to ``output_path``, or to the folder ``export`` beside the tables.
     """
     reviews = load_review_table(spark, input_path, reviews_table, f"{location}/{reviews_table}")
     pairs = bag_pairs_from_records(reviews).select(
@@ -118,7 +119,7 @@ def similar_user_pairs_tsv_export(
     )
     create_table_as(pairs, pairs_table, f"{location}/{pairs_table}")
     stored = spark.table(pairs_table)
-    write_tsv_directory(stored.select("user_a", "user_b", "products"), output_path, ["user_a", "user_b"])
+    write_tsv_directory(stored.select("user_a", "user_b", "products"), output_path or f"{location}/export", ["user_a", "user_b"])
     return stored
 
 
@@ -128,6 +129,9 @@ CLI_JOBS = {
     "user-top-products": user_top_products_csv,
     "user-top-products-distinct": user_top_products_distinct_kv,
     "similar-user-pairs": similar_user_pairs_csv,
+    "yearly-top-words-table": yearly_top_words_table,
+    "user-top-products-table": user_top_products_table,
+    "similar-user-pairs-tsv": similar_user_pairs_tsv_export,
 }
 
 

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from reviewkit.plans import deliveries, maintenance
+from reviewkit.plans.jobs import run_job
 from reviewkit.sources.delivery import bad_records, good_records, parse_deliveries
 from reviewkit.sources.files import scan_delimited_lines
 from tests.csv_plain_reader import plain_records
@@ -93,3 +94,14 @@ def test_upsert_takes_last_delivery(spark, sf01):
     assert sum(1 for r in merged.values() if not r.from_delivery) == len(base_ids - set(last))
     again = {r.review_id: tuple(r) for r in maintenance.reviews_upsert_from_csv(spark, sf01).collect()}
     assert again == {k: tuple(v) for k, v in merged.items()}
+
+
+def test_pairs_export_from_the_command_line_jobs(spark, tmp_path):
+    # Invented reviews: two users like the same three products.
+    rows = [f"{i},P{i % 3},U{i // 3},,0,0,5,1293840000,,good" for i in range(6)]
+    (tmp_path / "in.csv").write_text("\n".join(rows))
+    out = tmp_path / "out"
+    pairs = run_job(spark, "similar-user-pairs-tsv", str(tmp_path / "in.csv"), str(out))
+    assert [(r.user_a, r.user_b, r.n_matches) for r in pairs.collect()] == [("U0", "U1", 3)]
+    lines = "".join(p.read_text() for p in sorted((out / "export").glob("part-*")))
+    assert lines == "U0\tU1\tP0,P1,P2\n"
