@@ -148,8 +148,13 @@ def recommend_products_from_similar_users(spark: SparkSession, tables_dir: str)
     reviews = read_reviews(spark, tables_dir)
     liked = liked_pairs(reviews)
     pairs = similar_pairs_from_likes(liked)
-    partners = pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("partner")).unionByName(
-        pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("partner"))
+    partners = pairs.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("partner")),
+                F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("partner")),
+            )
+        )
     )
     reviewed = (
         reviews.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
