@@ -1,8 +1,10 @@
 """Connected components against a plain union-find."""
 
 import random
+from collections import Counter
 
 from reviewkit.operators.graph import connected_components
+from reviewkit.plans import affinity
 
 
 def plain_components(pairs):
@@ -46,3 +48,19 @@ def test_string_ids_joined_within_tasks(spark):
 
 def test_no_edges(spark):
     assert found(spark, []) == {}
+
+
+def test_taste_communities(spark, sf01):
+    pairs = [(r.user_a, r.user_b) for r in affinity.similar_user_pairs(spark, sf01).collect()]
+    rows = affinity.taste_communities(spark, sf01).collect()
+    want = plain_components(pairs)
+    assert want and {r.user_id: r.community_id for r in rows} == want
+    sizes = Counter(want.values())
+    assert all(r.community_size == sizes[r.community_id] for r in rows) and len(rows) == len(want)
+
+
+def test_product_variant_families(spark, sf01):
+    groups = [r.product_ids for r in affinity.duplicated_review_groups(spark, sf01).collect()]
+    want = plain_components([(a, b) for codes in groups for a, b in zip(codes, codes[1:])])
+    rows = affinity.product_variant_families(spark, sf01).collect()
+    assert want and {r.product_id: r.family_id for r in rows} == want and len(rows) == len(want)
