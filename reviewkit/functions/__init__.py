@@ -11,18 +11,13 @@ from reviewkit.functions.text import (
 )
 from reviewkit.functions.time import epoch_to_year, utc_date
 from reviewkit.functions.parse import strict_int, strict_long, is_strict_integer
-from reviewkit.functions.arrays import array_head, field_at, shared_items, list_to_set
 
 __all__ = [
     "STRIP_PATTERN",
     "WHITESPACE_SPLIT_PATTERN",
     "WORD_PATTERN",
-    "array_head",
     "epoch_to_year",
-    "field_at",
     "is_strict_integer",
-    "list_to_set",
-    "shared_items",
     "split_whitespace",
     "strict_int",
     "strict_long",

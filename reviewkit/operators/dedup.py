@@ -21,12 +21,6 @@ def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
-def distinct_ratings(df: DataFrame, cols=("user_id", "product_id", "score")) -> DataFrame:
-    """Distinct combinations of ``cols`` among rows where none of them is NULL."""
-    cols = list(cols)
-    return df.select(*cols).dropna(subset=cols).distinct()
-
-
 def liked_pairs(reviews: DataFrame, min_score: int = LIKED_MIN_SCORE) -> DataFrame:
     """Distinct ``(user_id, product_id)`` with a record scoring at least ``min_score``.
 

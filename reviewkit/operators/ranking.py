@@ -46,14 +46,3 @@ def nest_ranked(
     return ranked.groupBy(*keys).agg(
         F.transform(collected, lambda s: F.struct(*[s[f].alias(f) for f in fields])).alias(as_col)
     )
-
-
-def sort_within_group(items: Column, field: str, descending: bool = True) -> Column:
-    """Sort an array of structs by one numeric field (stable for equal values)."""
-    sign = -1 if descending else 1
-    return F.array_sort(
-        items,
-        lambda a, b: F.when(a[field] == b[field], F.lit(0))
-        .when(a[field] < b[field], F.lit(-sign))
-        .otherwise(F.lit(sign)),
-    )

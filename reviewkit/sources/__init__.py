@@ -16,16 +16,16 @@ from reviewkit.sources.delivery import (
 from reviewkit.sources.files import (
     scan_delimited,
     scan_delimited_lines,
-    lines_of_files,
+    number_lines,
     scan_delivery_files,
     scan_lines,
-    scan_reviews_csv,
 )
 
 __all__ = [
     "assemble_records",
     "bad_records",
     "good_records",
+    "number_lines",
     "parse_deliveries",
     "parse_records",
     "read_changes",
@@ -33,9 +33,7 @@ __all__ = [
     "read_reviews",
     "read_table",
     "scan_delimited",
-    "lines_of_files",
     "scan_delimited_lines",
     "scan_delivery_files",
     "scan_lines",
-    "scan_reviews_csv",
 ]

@@ -10,9 +10,10 @@ line_no, line, delivered_at)``.  The rules applied here:
   breaks and doubled quotes.  A record therefore continues on the next line
   while an odd number of quote characters has been seen.  Because every quote
   toggles the quoted state, the state at the start of a line is the parity of
-  all quotes in the earlier lines of its file -- a running sum over a window
-  partitioned by file.  Files are bounded in size, so each window partition
-  is too; many files spread over many tasks.
+  all quotes in the earlier lines of its file.  A file is cut into blocks of
+  lines: quotes are summed within blocks, the sums of the blocks are carried
+  along the file, and both together give the state at each line.  One file of
+  any size is so spread over many tasks.
 * A first line equal to the header is skipped, and so are empty records.
 * A record is good when it has exactly ten fields and the numeric fields
   (1, 5, 6, 7 and 8, counting from one) are empty or a strict integer that fits
@@ -33,6 +34,9 @@ from reviewkit.schema import CSV_HEADER, NUMERIC_FIELDS, REVIEW_SCHEMA
 # Unicode byte-order mark, as it appears at the start of some files.
 BOM = "\ufeff"
 
+# Lines of a file that one task takes at a time.
+BLOCK_LINES = 1 << 16
+
 # One field after a separating comma: either a quoted field with doubled
 # quotes inside, or a run of characters without comma or quote.  The quoted
 # form is written as an unrolled loop with possessive quantifiers, so the
@@ -40,54 +44,59 @@ BOM = "\ufeff"
 _FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
-def _clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines with the file-level byte-order mark and carriage-return rules applied."""
-    whole_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+def _block_states(marked: DataFrame) -> DataFrame:
+    """What each block of lines takes over from the earlier blocks of its file.
+
+    ``_open`` tells whether it starts inside quotes, ``_carried`` is the first
+    line of the record that reaches into it, ``_first_no`` and ``_crlf``
+    describe the first line of the file.
+    """
+    blocks = marked.groupBy("file_name", "_block").agg(
+        F.sum("_quotes").alias("_quotes"),
+        F.max(F.when(~F.col("_odd"), F.col("line_no"))).alias("_even_start"),
+        F.max(F.when(F.col("_odd"), F.col("line_no"))).alias("_odd_start"),
+        F.min(F.struct("line_no", "_cr")).alias("_first"),
     )
-    first_line = F.first("line").over(whole_file)
-    first_no = F.first("line_no").over(whole_file)
-    is_first = F.col("line_no") == F.col("_first_no")
-    no_bom = F.when(
-        is_first & F.col("line").startswith(BOM), F.substring("line", 2, 1 << 30)
-    ).otherwise(F.col("line"))
+    ordered = Window.partitionBy("file_name").orderBy("_block")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.first("_first").over(ordered)
     return (
-        lines.select("file_name", "line_no", "line", "delivered_at")
-        .withColumn("_first_line", first_line)
-        .withColumn("_first_no", first_no)
-        .withColumn("_crlf", F.col("_first_line").endswith("\r"))
-        .withColumn("_text", no_bom)
-        .withColumn(
-            "_text",
-            F.when(
-                F.col("_crlf") & F.col("_text").endswith("\r"),
-                F.expr("substring(_text, 1, length(_text) - 1)"),
-            ).otherwise(F.col("_text")),
+        blocks.withColumn("_open", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .withColumn("_start", F.when(F.col("_open"), F.col("_odd_start")).otherwise(F.col("_even_start")))
+        .select(
+            "file_name", "_block", "_open", F.max("_start").over(earlier).alias("_carried"),
+            first["line_no"].alias("_first_no"), first["_cr"].alias("_crlf"),
         )
-        .withColumn("is_first_line", is_first)
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns one row per record: ``file_name``, ``line_no`` (of the record's
     first line), ``delivered_at``, ``raw`` (its lines joined by line feeds,
     after the byte-order-mark and carriage-return rules), ``n_lines`` and
     ``is_header``.  Empty records are kept here; ``parse_records`` drops them.
+    A quote that is never closed makes one record of the rest of its file.
     """
-    ordered = Window.partitionBy("file_name").orderBy("line_no")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
+    inside = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = lines.select(
+        "file_name", "line_no", "line", "delivered_at",
+        F.floor(F.col("line_no") / block_lines).alias("_block"),
+        (F.length("line") - F.length(F.replace("line", F.lit('"')))).alias("_quotes"),
+        F.col("line").endswith("\r").alias("_cr"),
+    ).withColumn("_odd", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 1)
+    is_first = F.col("line_no") == F.col("_first_no")
+    starts = F.when(F.col("_odd") == F.col("_open"), F.col("line_no"))
+    text = F.when(is_first & F.col("line").startswith(BOM), F.expr("substring(line, 2)")).otherwise(F.col("line"))
     marked = (
-        _clean_lines(lines)
-        .withColumn("_quotes", quotes)
-        .withColumn("_open", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 1)
-        .withColumn("_start", F.when(~F.col("_open"), F.col("line_no")))
-        .withColumn("_record", F.max("_start").over(upto))
+        marked.join(_block_states(marked), ["file_name", "_block"])
+        .withColumn("_record", F.coalesce(F.max(starts).over(upto), F.col("_carried")))
+        .withColumn("is_first_line", is_first)
+        .withColumn("_text", F.when(F.col("_crlf"), F.regexp_replace(text, r"\r\z", "")).otherwise(text))
     )
-    # Grouping by (file_name, _record) reuses the window's partitioning by file.
     records = marked.groupBy("file_name", "_record").agg(
         F.first("delivered_at").alias("delivered_at"),
         F.sort_array(F.collect_list(F.struct("line_no", "_text"))).alias("_parts"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from reviewkit.plans import deliveries, maintenance
 from reviewkit.plans.jobs import run_job
-from reviewkit.sources.delivery import bad_records, good_records, parse_deliveries
-from reviewkit.sources.files import scan_delimited_lines
+from reviewkit.sources.delivery import assemble_records, bad_records, good_records, parse_deliveries, parse_records
+from reviewkit.sources.files import scan_delimited_lines, scan_delivery_files
 from tests.csv_plain_reader import plain_records
 from tests.oracle import normalized
 
@@ -105,3 +105,24 @@ def test_pairs_export_from_the_command_line_jobs(spark, tmp_path):
     assert [(r.user_a, r.user_b, r.n_matches) for r in pairs.collect()] == [("U0", "U1", 3)]
     lines = "".join(p.read_text() for p in sorted((out / "export").glob("part-*")))
     assert lines == "U0\tU1\tP0,P1,P2\n"
+
+
+def test_records_across_blocks_and_tasks(spark, tmp_path):
+    # Invented deliveries: quoted texts of many lines, in one file larger than what a task reads.
+    texts = [f"text {i}" + "\nmore, of it" * (i * 7 % 23) for i in range(900)]
+    body = "".join(f'{i},P,U,,0,0,5,9,s,"{text}"\r\n' for i, text in enumerate(texts))
+    (tmp_path / "big.csv").write_bytes(f"﻿{HEADER}\r\n{body}".encode())
+    (tmp_path / "small.csv").write_text('5000,P,U,,0,0,5,9,s,"a\n\nb"')
+    settings = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        lines = scan_delivery_files(spark, str(tmp_path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        numbers = [r.line_no for r in lines.filter(F.col("file_name").endswith("big.csv")).collect()]
+        found = good_records(parse_records(assemble_records(lines, block_lines=5))).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(numbers) == list(range(1, body.count("\n") + 2))
+    assert {r.review_id: r.text for r in found} == dict(enumerate(texts)) | {5000: "a\n\nb"}
