@@ -20,6 +20,11 @@ def epoch_to_year(epoch_s, tz: str = "UTC") -> Column:
     return F.year(_local_datetime(epoch_s, tz)).cast("int")
 
 
+def epoch_to_month(epoch_s) -> Column:
+    """First day of the UTC calendar month of the instant ``epoch_s``."""
+    return F.trunc(_local_datetime(epoch_s, "UTC").cast("date"), "month")
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a TIMESTAMP_NTZ column holding UTC wall-clock times.
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewkit.workspace import stored
+
 
 def rank_within(keys: Sequence[str], order_by: Sequence[Column]) -> Column:
     """Row number (INT) of a row within its group under ``order_by``."""
@@ -31,6 +33,26 @@ def top_k_per_group(
     return df.withColumn(rank_col, rank_within(keys, order_by)).filter(F.col(rank_col) <= k)
 
 
+def rank_whole_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], rank_col: str = "rnk") -> DataFrame:
+    """Number all rows of every group from 1 under ``order_by``, groups of any size.
+
+    The table is sorted over all tasks and stored with each row's place.  A
+    row's rank is its distance from the group's first row in the same task
+    plus the group's rows in earlier tasks.  ``keys`` must not be NULL.
+    """
+    placed = stored(df.orderBy(*keys, *order_by).withColumn("_at", F.monotonically_increasing_id()), "ranking")
+    # The upper bits of a generated id are the number of its task.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        placed.groupBy(*keys, "_task")
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    )
+    rank = (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int")
+    return placed.join(runs, [*keys, "_task"]).select(*df.columns, rank.alias(rank_col))
+
+
 def nest_ranked(
     ranked: DataFrame,
     keys: Sequence[str],

@@ -4,11 +4,11 @@ functions and user-written per-key reductions.
 * ``transform_rows`` pipes rows through an external program on the workers
   (SQL ``TRANSFORM ... USING``): tab-separated lines in, tab-separated lines
   out; the program may change, add or drop rows.
-* ``map_rows`` applies a vectorized pandas function to a column.
+* ``map_rows`` passes records through a user function, batch by batch.
 * ``reduce_groups`` runs a user reduction per key in two phases: a partial
-  reduction per (key, salt) and a merge per key.  A key holding a third of
-  all rows is split over ``salt_buckets`` tasks, and the merge sees at most
-  ``salt_buckets`` partial rows per key, so no group is ever gathered whole.
+  reduction of each batch of a key's rows and a merge of the partial results.
+  The rows of a busy key are spread over ``salt_buckets`` tasks, and a task
+  holds one batch at a time, so no group is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from __future__ import annotations
 import os
 import shlex
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 
 def transform_rows(df: DataFrame, command: Sequence[str], output_schema: str) -> DataFrame:
@@ -49,9 +48,13 @@ def python_script(path: str) -> list[str]:
     return [os.environ.get("PYSPARK_PYTHON", sys.executable), os.path.abspath(path)]
 
 
-def map_rows(col: str | Column, fn: Callable[[pd.Series], pd.Series], return_type: str) -> Column:
-    """Apply a vectorized pandas function to a column (Arrow batches, not single rows)."""
-    return pandas_udf(fn, return_type)(F.col(col) if isinstance(col, str) else col)
+def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], output_schema: str) -> DataFrame:
+    """Pass the records of ``df`` through ``fn``, which may change, add or drop them.
+
+    ``fn`` gets a batch of records as a pandas frame and returns a frame with
+    the columns of ``output_schema``.
+    """
+    return df.mapInPandas(lambda batches: map(fn, batches), output_schema)
 
 
 def reduce_groups(
@@ -66,14 +69,20 @@ def reduce_groups(
 ) -> DataFrame:
     """Reduce each key's rows with user functions, in two phases.
 
-    ``partial`` turns a slice of a key's rows into partial-state rows (its
+    ``partial`` turns some of a key's rows into partial-state rows (its
     output must include the key columns); ``merge`` turns all partial rows of
     a key into the result rows.  Rows are spread over ``salt_buckets`` slices
-    by a hash of ``salt_by`` (or of all columns).
+    by a hash of ``salt_by`` (or of all columns), and ``partial`` sees at most
+    one Arrow batch of a slice (``spark.sql.execution.arrow.maxRecordsPerBatch``).
     """
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = batch.groupby(list(keys), sort=False, dropna=False)
+            if len(batch):
+                yield pd.concat([partial(group) for _, group in groups], ignore_index=True)
+
     salt_src = F.col(salt_by) if salt_by else F.struct(*df.columns)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
-    partials = salted.groupBy(*keys, "_salt").applyInPandas(
-        lambda pdf: partial(pdf.drop(columns=["_salt"])), partial_schema
-    )
+    sliced = salted.repartition(*keys, "_salt").sortWithinPartitions(*keys).drop("_salt")
+    partials = sliced.mapInPandas(reduce_batches, partial_schema)
     return partials.groupBy(*keys).applyInPandas(merge, output_schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.operators.dedup import distinct_reviews, liked_pairs
 from reviewkit.operators.graph import connected_components
-from reviewkit.operators.overlap import overlap_pairs, overlap_pairs_weighted, pairs_within_groups
+from reviewkit.operators.overlap import join_in_parts, overlap_pairs, overlap_pairs_weighted, pairs_within_groups
 from reviewkit.operators.ranking import top_k_per_group
 from reviewkit.schema import LIKED_MIN_SCORE
 from reviewkit.sources.tables import read_reviews
@@ -162,7 +162,7 @@ def recommend_products_from_similar_users(spark: SparkSession, tables_dir: str)
         .distinct()
     )
     suggested = (
-        partners.join(liked.withColumnRenamed("user_id", "partner"), "partner")
+        join_in_parts(partners, liked.withColumnRenamed("user_id", "partner"), "partner", "product_id")
         .join(reviewed, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("support"))

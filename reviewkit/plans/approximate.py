@@ -1,9 +1,9 @@
 """Approximate analyses for very large volumes, each within a stated error.
 
 * Distinct reviewers per product and distinct words per year use mergeable
-  HyperLogLog sketches (``hll_sketch_agg``): partial sketches are built in
-  the scan tasks and merged after the shuffle, so memory per group is a few
-  kilobytes however large the group.  The sketch counts small sets exactly.
+  sketches, built in the scan tasks and merged after the shuffle, so memory per
+  group is bounded however large the group.  Reviewers are counted by theta
+  sketches, which keep whole 64-bit hashes and so count small sets exactly.
 * Reviews-per-user quantiles count per (year, user) exactly with a two-phase
   aggregation, then summarize each year with ``percentile_approx``.
 * The yearly top words use a mergeable frequent-items sketch
@@ -26,7 +26,7 @@ from reviewkit.plans.words import TOP_WORDS, review_year_words
 from reviewkit.functions.time import epoch_to_year
 from reviewkit.sources.tables import read_reviews
 
-# log2 of the HyperLogLog sketch size: about 0.8% relative standard error.
+# log2 of the size of the sketches: about 0.8% relative standard error.
 SKETCH_LG_K = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
@@ -47,7 +47,8 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, tables_dir: str)
     reviews = read_reviews(spark, tables_dir).filter(
         F.col("product_id").isNotNull() & F.col("user_id").isNotNull()
     )
-    return reviews.groupBy("product_id").agg(_sketch_count("user_id").alias("n_users"))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_LG_K))
+    return reviews.groupBy("product_id").agg(users.cast("double").alias("n_users"))
 
 
 def approx_yearly_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Running user code over the review table: a piped script and a per-user reduction."""
+"""Running user code over the review table: a piped script, a record function and a per-user reduction."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewkit.operators.dedup import distinct_reviews
 from reviewkit.scripts import epoch_year
-from reviewkit.operators.udfs import python_script, reduce_groups, transform_rows
+from reviewkit.operators.udfs import map_rows, python_script, reduce_groups, transform_rows
 from reviewkit.sources.tables import read_reviews
 
 
@@ -25,6 +26,26 @@ def user_script_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def row_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user-written record function: the review year and the text without outer white space.
+
+    Records without a time or a text are dropped.
+    """
+    def dated_texts(records: pd.DataFrame) -> pd.DataFrame:
+        known = records.dropna(subset=["epoch_s", "text"])
+        seconds = known["epoch_s"].to_numpy("int64").astype("datetime64[s]")
+        return pd.DataFrame(
+            {
+                "review_id": known["review_id"],
+                "review_year": seconds.astype("datetime64[Y]").astype(np.int64) + 1970,
+                "text": [text.strip() for text in known["text"]],
+            }
+        )
+
+    records = distinct_reviews(read_reviews(spark, tables_dir), "epoch_s", "text")
+    return map_rows(records, dated_texts, "review_id BIGINT, review_year INT, text STRING")
+
+
 def grouped_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-written reduction per user: review count, score mean and spread, first and last time.
 
@@ -85,6 +106,12 @@ SELECT review_id, CAST(year(make_timestamp(epoch_s * 1000000)) AS INT) AS review
 FROM (SELECT DISTINCT review_id, epoch_s FROM product_reviews) WHERE epoch_s IS NOT NULL
 """
 
+ROW_USER_FUNCTION_SQL = r"""
+SELECT review_id, CAST(year(make_timestamp(epoch_s * 1000000)) AS INT) AS review_year,
+       regexp_replace(text, '^[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS text
+FROM (SELECT DISTINCT review_id, epoch_s, text FROM product_reviews) WHERE epoch_s IS NOT NULL AND text IS NOT NULL
+"""
+
 GROUPED_USER_FUNCTION_SQL = """
 SELECT user_id, count(*) AS n_reviews, avg(score) AS mean_score, stddev_pop(score) AS score_stddev,
        min(epoch_s) AS first_epoch_s, max(epoch_s) AS last_epoch_s

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewkit.functions.time import epoch_to_year
+from reviewkit.functions.time import epoch_to_month, epoch_to_year
 from reviewkit.operators.dedup import distinct_reviews
 from reviewkit.operators.ranking import nest_ranked, top_k_per_group
 from reviewkit.schema import LIKED_MIN_SCORE
@@ -23,6 +23,9 @@ TOP_PRODUCTS = 5
 TOP_LIST = 100
 TOP_HELPFUL = 3
 MIN_VOTES = 5
+# Longest pause, in seconds, within one burst of a user's activity.  Most review times are midnights,
+# so reviews of neighbouring days belong together.
+SESSION_GAP_S = 86_400
 
 def _best_first():
     return [F.col("score").desc(), F.col("product_id").asc()]
@@ -177,6 +180,48 @@ def yearly_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's reviews and mean score per UTC calendar month."""
+    reviews = read_reviews(spark, tables_dir).filter(
+        F.col("product_id").isNotNull() & F.col("score").isNotNull() & F.col("epoch_s").isNotNull()
+    )
+    records = distinct_reviews(reviews, "product_id", "score", "epoch_s")
+    return records.groupBy("product_id", epoch_to_month("epoch_s").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("mean_score")
+    )
+
+
+def activity_sessions(records: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Bursts of each user's reviews, separated by pauses of more than ``gap_s`` seconds.
+
+    Times are first gathered in spans of ``gap_s``, whose records always
+    belong together.  Only the spans of a user are put in order, so a user with
+    very many reviews makes no large group.  Texts are compared by SHA-256.
+    """
+    keyed = records.select(
+        "user_id", "epoch_s", "product_id", F.sha2("text", 256).alias("text"),
+        F.floor(F.col("epoch_s") / gap_s).alias("_span"),
+    )
+    ordered = Window.partitionBy("user_id").orderBy("_span")
+    spans = keyed.groupBy("user_id", "_span").agg(F.min("epoch_s").alias("_from"), F.max("epoch_s").alias("_to"))
+    pause = F.col("_from") - F.lag("_to").over(ordered)
+    starts = spans.withColumn("_start", F.when(pause.isNull() | (pause > gap_s), F.col("_from"))).select(
+        "user_id", "_span", F.max("_start").over(ordered).alias("start_s")
+    )
+    return keyed.join(starts, ["user_id", "_span"]).groupBy("user_id", "start_s").agg(
+        F.max("epoch_s").alias("end_s"),
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.count_distinct("text").alias("n_texts"),
+    )
+
+
+def reviewer_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of activity of every reviewer; many reviews with few texts hint at spam."""
+    reviews = read_reviews(spark, tables_dir).filter(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull())
+    return activity_sessions(distinct_reviews(reviews, "user_id", "epoch_s", "product_id", "text"))
+
+
 # Expected-result SQL (DuckDB) over a ``product_reviews`` view.
 
 _SCORED = """(SELECT DISTINCT * FROM product_reviews
@@ -244,3 +289,22 @@ SELECT CAST(year(make_timestamp(epoch_s * 1000000)) AS INT) AS review_year,
 FROM (SELECT DISTINCT * FROM product_reviews) WHERE epoch_s IS NOT NULL
 GROUP BY 1
 """
+
+PRODUCT_RATING_TREND_SQL = """
+SELECT product_id, CAST(date_trunc('month', make_timestamp(epoch_s * 1000000)) AS DATE) AS review_month,
+       count(*) AS n_reviews, avg(score) AS mean_score
+FROM (SELECT DISTINCT review_id, product_id, score, epoch_s FROM product_reviews)
+WHERE product_id IS NOT NULL AND score IS NOT NULL AND epoch_s IS NOT NULL
+GROUP BY ALL
+"""
+
+REVIEWER_ACTIVITY_SESSIONS_SQL = """
+WITH records AS (SELECT DISTINCT review_id, user_id, epoch_s, product_id, text FROM product_reviews
+                 WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL),
+     pauses AS (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s, review_id) AS pause FROM records),
+     sessions AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 86400)
+                            OVER (PARTITION BY user_id ORDER BY epoch_s, review_id) AS session FROM pauses)
+SELECT user_id, min(epoch_s) AS start_s, max(epoch_s) AS end_s, count(*) AS n_reviews,
+       count(DISTINCT product_id) AS n_products, count(DISTINCT text) AS n_texts
+FROM sessions GROUP BY user_id, session
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewkit.functions.text import split_whitespace, strip_punctuation, tokenize
 from reviewkit.functions.time import epoch_to_year
 from reviewkit.operators.dedup import distinct_reviews
-from reviewkit.operators.ranking import nest_ranked, rank_within, top_k_per_group
+from reviewkit.operators.ranking import nest_ranked, rank_whole_groups, top_k_per_group
 from reviewkit.sources.tables import read_reviews
 
 TOP_WORDS = 10
@@ -65,7 +65,7 @@ def rank_words(counts: DataFrame, k: int | None, keys=("review_year",)) -> DataF
     """Rank words within ``keys`` by count descending, then word; keep ``k`` (all if None)."""
     order = [F.col("n").desc(), F.col("word").asc()]
     if k is None:
-        return counts.withColumn("rnk", rank_within(list(keys), order))
+        return rank_whole_groups(counts, list(keys), order)
     return top_k_per_group(counts, list(keys), order, k)
 
 
@@ -139,6 +139,39 @@ def sentiment_top_words_per_year(spark: SparkSession, tables_dir: str) -> DataFr
     return ranked.select("review_year", "mood", "word", "n", "rnk")
 
 
+def rising_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` words per year whose share grew most clearly over the year before.
+
+    ``counts`` has ``review_year, word, n``.  Strength is the log-likelihood
+    ratio of a word's two counts against equal shares in both years.  Years
+    that follow a year without words are skipped.
+    """
+    this_year = F.struct("review_year", "word", "n", F.lit(0).cast("bigint").alias("n_before"))
+    next_year = F.struct(
+        (F.col("review_year") + 1).alias("review_year"), "word", F.lit(0).cast("bigint").alias("n"), F.col("n").alias("n_before")
+    )
+    both = counts.select(F.inline(F.array(this_year, next_year))).groupBy("review_year", "word").agg(
+        F.sum("n").alias("n"), F.sum("n_before").alias("n_before")
+    )
+    totals = both.groupBy("review_year").agg(F.sum("n").alias("_all"), F.sum("n_before").alias("_all_before"))
+    share = (F.col("n") + F.col("n_before")) / (F.col("_all") + F.col("_all_before"))
+    before = F.when(F.col("n_before") > 0, F.col("n_before") * F.log(F.col("n_before") / (F.col("_all_before") * share)))
+    strength = 2 * (F.col("n") * F.log(F.col("n") / (F.col("_all") * share)) + F.coalesce(before, F.lit(0.0)))
+    rising = (
+        both.filter(F.col("n") > 0)
+        .join(totals.filter(F.col("_all_before") > 0), "review_year")
+        .filter(F.col("n") / F.col("_all") > F.col("n_before") / F.col("_all_before"))
+        .withColumn("strength", strength)
+    )
+    ranked = top_k_per_group(rising, ["review_year"], [F.col("strength").desc(), F.col("word").asc()], k)
+    return ranked.select("review_year", "word", "n", "n_before", "strength", "rnk")
+
+
+def rising_words_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each year whose use rose most clearly over the year before."""
+    return rising_words(count_words(review_year_words(read_reviews(spark, tables_dir))))
+
+
 def product_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used words in the reviews of each product."""
     reviews = read_reviews(spark, tables_dir).filter(
@@ -227,3 +260,18 @@ FROM (SELECT product_id, unnest({_SQL_WORDS}) AS word
 GROUP BY product_id, word
 QUALIFY rnk <= 10
 """
+
+RISING_WORDS_PER_YEAR_SQL = f"""
+WITH counts AS ({YEARLY_WORD_COUNTS_SQL}),
+     totals AS (SELECT review_year, sum(n) AS total FROM counts GROUP BY review_year),
+     shares AS (
+       SELECT c.review_year, c.word, c.n, coalesce(b.n, 0) AS n_before, t.total AS here, p.total AS there,
+              (c.n + coalesce(b.n, 0)) / (t.total + p.total) AS share
+       FROM counts c JOIN totals t ON t.review_year = c.review_year JOIN totals p ON p.review_year = c.review_year - 1
+            LEFT JOIN counts b ON b.review_year = c.review_year - 1 AND b.word = c.word)
+SELECT review_year, word, n, n_before,
+       2 * (n * ln(n / (here * share)) + CASE WHEN n_before > 0 THEN n_before * ln(n_before / (there * share)) ELSE 0 END) AS strength,
+       CAST(row_number() OVER (PARTITION BY review_year ORDER BY strength DESC, word) AS INT) AS rnk
+FROM shares WHERE n / here > n_before / there
+QUALIFY rnk <= 10
+"""

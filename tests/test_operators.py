@@ -5,13 +5,16 @@ from __future__ import annotations
 import itertools
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reviewkit.functions.text import tokenize
 from reviewkit.functions.time import epoch_to_year
 from reviewkit.operators.graph import connected_components
-from reviewkit.operators.overlap import overlap_pairs, pairs_within_groups
+from reviewkit.operators.overlap import join_in_parts, overlap_pairs, pairs_within_groups
+from reviewkit.operators.ranking import rank_whole_groups
+from reviewkit.operators.udfs import reduce_groups
 from reviewkit.plans.affinity import bag_pairs_from_records, similar_pairs_from_records
 from reviewkit.plans.ratings import top_distinct_products_from_records, top_products_from_records
 from reviewkit.plans.words import top_words_from_reviews
@@ -149,3 +152,34 @@ def test_connected_components(spark):
     assert comps["n040"] == ("n000", 41)
     assert comps["x3"] == ("x1", 3)
     assert len(comps) == 44
+
+
+def test_ranks_of_a_dominant_group_spread_over_tasks(spark):
+    rows = [("a", i * 7919 % 3000) for i in range(3000)] + [("b", 5), ("c", 1), ("c", 0)]
+    ranked = rank_whole_groups(spark.createDataFrame(rows, "k string, v int"), ["k"], [F.col("v").asc()]).collect()
+    assert {(r.k, r.v): r.rnk for r in ranked} == {("a", i): i + 1 for i in range(3000)} | {("b", 5): 1, ("c", 0): 1, ("c", 1): 2}
+
+
+def test_join_with_a_dominant_key(spark):
+    left = spark.createDataFrame([("u", "x"), ("v", "x"), ("w", "y"), ("w", "none")], "who string, k string")
+    right = spark.createDataFrame([("x", i) for i in range(100)] + [("y", 7), ("z", 1)], "k string, item int")
+    joined = join_in_parts(left, right, "k", "item", part_rows=3)
+    assert sorted(tuple(r) for r in joined.select("who", "k", "item").collect()) == sorted(
+        tuple(r) for r in left.join(right, "k").select("who", "k", "item").collect()
+    )
+
+
+def test_group_reduction_sees_one_batch_at_a_time(spark):
+    def largest(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "most": [len(pdf)]})
+
+    def total(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [pdf["n"].sum()], "most": [pdf["most"].max()]})
+
+    rows = spark.range(5000).select((F.col("id") % 50 == 0).cast("string").alias("k"), "id")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        found = reduce_groups(rows, ["k"], largest, "k string, n long, most long", total, "k string, n long, most long", 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.k: r.n for r in found} == {"true": 100, "false": 4900} and max(r.most for r in found) <= 100

@@ -16,6 +16,7 @@ CASES = [
     (words, "stripped_review_tokens"),
     (words, "sentiment_top_words_per_year"),
     (words, "product_top_words"),
+    (words, "rising_words_per_year"),
     (ratings, "top_products_per_user"),
     (ratings, "top_products_per_user_distinct"),
     (ratings, "distinct_user_product_scores"),
@@ -24,6 +25,8 @@ CASES = [
     (ratings, "most_reviewed_products"),
     (ratings, "top_helpful_reviews_per_product"),
     (ratings, "yearly_activity_counts"),
+    (ratings, "product_rating_trend"),
+    (ratings, "reviewer_activity_sessions"),
     (affinity, "liked_user_products"),
     (affinity, "active_likers"),
     (affinity, "shared_liked_products"),
@@ -42,6 +45,7 @@ CASES = [
     (maintenance, "late_arriving_reviews"),
     (maintenance, "review_changes_apply"),
     (extension, "user_script_transform"),
+    (extension, "row_user_function"),
     (extension, "grouped_user_function"),
 ]
 
@@ -54,6 +58,12 @@ def test_matches_expected_sql(spark, sf01, module, name):
 
 ODD_CASES = [
     (words, "top_words_per_year"),
+    (words, "yearly_word_counts"),
+    (words, "rising_words_per_year"),
+    (ratings, "product_rating_trend"),
+    (ratings, "reviewer_activity_sessions"),
+    (extension, "row_user_function"),
+    (extension, "grouped_user_function"),
     (ratings, "top_products_per_user"),
     (ratings, "top_products_per_user_distinct"),
     (affinity, "similar_user_pairs"),
