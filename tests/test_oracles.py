@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewkit.plans import affinity, extension, maintenance, ratings, words
+from reviewkit.plans import affinity, extension, history, maintenance, ratings, words
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     (maintenance, "reviews_csv_export"),
     (maintenance, "late_arriving_reviews"),
     (maintenance, "review_changes_apply"),
+    (history, "review_version_history"),
     (extension, "user_script_transform"),
     (extension, "row_user_function"),
     (extension, "grouped_user_function"),
@@ -57,6 +58,7 @@ def test_matches_expected_sql(spark, sf01, module, name):
 
 
 ODD_CASES = [
+    (history, "review_version_history"),
     (words, "top_words_per_year"),
     (words, "yearly_word_counts"),
     (words, "rising_words_per_year"),
