@@ -5,13 +5,15 @@ are candidates; a pair is a link only if the exact Jaccard similarity of their
 features reaches the threshold, and groups are the connected components of the
 links.
 
-A band shared by many items never leads to all their pairs.  Every item is
-compared with one leader of each of its bands, and as every band draws its own
-leader, the copies of one content meet many different ones.  Where a band is
-then still split between components, a few items are compared pair by pair,
-and many with a leader of another component.  A sketch of one bit per
-signature place rules out pairs far below the threshold before any
-features are fetched, and filters of a fixed size keep bands and items that
+No candidate is left out, unless other links connect its two items already.
+Every item is first compared with one leader of each of its bands, and as every
+band draws its own leader, the copies of one content meet many different ones.
+Where a band is then still split between components, all its pairs are
+compared.  A few items are paired row by row; many are dealt into blocks, and
+every two blocks go to a task that counts the shared features of all their
+pairs at once, so that the rows stay far fewer than the pairs.  A sketch of one
+bit per signature place rules out single pairs far below the threshold before
+any features are fetched, and filters of a fixed size keep bands and items that
 cannot matter from being shuffled.
 """
 
@@ -34,8 +36,12 @@ PLACES = 128
 #: Sketches of a pair at the threshold of 0.8 differ in 13 of 128 bits on average, with a
 #: standard deviation of 3.4; pairs that differ in more bits than this are not compared.
 MOST_SKETCH_BITS = 30
-#: In a band of at most so many items, all pairs between components are compared.
+#: In a band of at most so many items, pairs are rows; larger bands are compared in blocks.
 FEW_ITEMS = 12
+#: Items and characters that a block holds on average.
+BLOCK_ITEMS, BLOCK_CHARS = 500, 1 << 24
+#: Features that are counted in one matrix product.
+PRODUCT_FEATURES = 4096
 
 SIGNATURE = StructType(
     [StructField("item", BinaryType()), StructField("bands", ArrayType(LongType()))]
@@ -85,9 +91,10 @@ def near_groups(
     leaders = places.groupBy("band").agg(_drawn("item", "sketch_0", "sketch_1").alias("other"))
     alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
     first = places.join(leaders, "band").filter((F.col("item") != F.col("other.item")) & alike)
-    links = _verified(first.select("item", F.col("other.item").alias("other")), bodies_of, features, similarity)
+    pairs = _distinct_pairs(first)
+    links = _verified(pairs, _bodies(_ends(pairs), bodies_of), features, similarity)
     groups = stored(connected_components(links, "item", "other").select("node", "component"), "near_groups")
-    more = _verified(_across_groups(places, groups), bodies_of, features, similarity)
+    more = _links_across_groups(places, groups, bodies_of, features, similarity)
     if not more.isEmpty():
         joined = more.unionByName(groups.toDF("item", "other"))
         groups = connected_components(joined, "item", "other").select("node", "component")
@@ -104,47 +111,98 @@ def _drawn(*columns: str) -> Column:
     return F.min_by(F.struct(*columns), F.xxhash64("band", "item"))
 
 
-def _across_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band but not a group: all of them in small bands, one for each item in others."""
+def _links_across_groups(
+    places: DataFrame,
+    groups: DataFrame,
+    bodies_of: Callable[[HashFilter], DataFrame],
+    features: Features,
+    similarity: float,
+) -> DataFrame:
+    """Links that connect different groups, from all pairs that share a band but not a group."""
     own = F.coalesce("component", "item")
-    members = places.join(groups, F.col("item") == F.col("node"), "left").select(
-        "band", "item", "sketch_0", "sketch_1", own.alias("group")
-    )
-    columns = ["item", "sketch_0", "sketch_1", "group"]
-    drawn = members.groupBy("band", "group").agg(_drawn(*columns).alias("one"), F.count(F.lit(1)).alias("n"))
-    split = (
-        drawn.groupBy("band")
-        .agg(
-            F.max_by("one", F.struct("n", "group")).alias("main"),
-            F.min_by("one", F.struct("n", "group")).alias("rest"),
-            F.sum("n").alias("n"),
-        )
-        .filter("main.group != rest.group")
-    )
+    members = places.join(groups, F.col("item") == F.col("node"), "left").select(*places.columns, own.alias("group"))
+    sizes = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    # Of two items, one was the leader of the other.
+    split = split.filter("n > most and n > 2").select("band", "n")
     members = stored(members.join(split, "band"), "near_groups")
-    away = F.when(F.col("group") == F.col("main.group"), F.col("rest")).otherwise(F.col("main"))
-    many = members.filter(F.col("n") > FEW_ITEMS).withColumn("other", away)
     few = members.filter(F.col("n") <= FEW_ITEMS)
-    others = few.select(F.col("band").alias("other_band"), F.struct(*columns).alias("other"))
+    others = few.select("band", F.struct("item", "sketch_0", "sketch_1", "group").alias("other"))
     different = (F.col("group") != F.col("other.group")) & (F.col("item") < F.col("other.item"))
-    met = few.join(others, (F.col("band") == F.col("other_band")) & different).drop("other_band")
     alike = _alike("sketch_0", "sketch_1", "other.sketch_0", "other.sketch_1")
-    return many.unionByName(met).filter(alike).select("item", F.col("other.item").alias("other"))
+    pairs = _distinct_pairs(few.join(others, "band").filter(different & alike))
+    many = members.filter(F.col("n") > FEW_ITEMS).select("band", "item", "group")
+    bodies = _bodies(_ends(pairs).unionByName(many.select("item")), bodies_of)
+    linked = _linked_groups(many.join(bodies, "item"), features, similarity)
+    return stored(_verified(pairs, bodies, features, similarity).unionByName(linked), "near_groups")
 
 
-def _verified(
-    pairs: DataFrame, bodies_of: Callable[[HashFilter], DataFrame], features: Features, similarity: float
-) -> DataFrame:
-    """The pairs whose features have at least the given Jaccard similarity."""
-    pairs = stored(
-        pairs.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")).distinct(),
-        "near_groups",
-    )
-    ends = pairs.select(F.explode(F.array("item", "other")).alias("item"))
-    wanted = HashFilter(ends.select(digest_hash("item").alias("hash")), "hash")
+def _linked_groups(members: DataFrame, features: Features, similarity: float) -> DataFrame:
+    """Pairs of groups that a link connects, found by comparing all ``members`` of each band.
+
+    Every two blocks of a band meet in one cell; a band of one block is a cell itself.
+    """
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ITEMS, F.sum(F.length("body")) / BLOCK_CHARS))
+    sizes = members.groupBy("band").agg(blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("item"), "blocks")
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    met = F.filter(every, lambda block: (block != F.col("own")) | (F.col("blocks") == 1))
+    cells = F.transform(met, lambda block: F.struct(F.least("own", block), F.greatest("own", block)))
+    dealt = members.join(sizes, "band").withColumn("own", own).select("band", F.explode(cells).alias("cell"), "group", "body")
+
+    def compared(cell: pa.Table) -> pa.Table:
+        ids = cell.column("group").combine_chunks().dictionary_encode()
+        group = ids.indices.to_numpy().astype(np.int64)
+        keys = _keys(*features(Texts(cell.column("body").combine_chunks())))
+        total = np.bincount(_owner(keys), minlength=len(group))
+        shared = shared_features(keys, len(group))
+        close = shared >= (similarity - 1e-12) * np.maximum(total[:, None] + total - shared, 1)
+        one, other = np.nonzero(close & (group[:, None] < group))
+        links = np.unique(group[one] * len(group) + group[other])
+        ends = [ids.dictionary.take(pa.array(x)) for x in (links // len(group), links % len(group))]
+        return pa.Table.from_arrays(ends, ["item", "other"])
+
+    schema = StructType([StructField("item", BinaryType()), StructField("other", BinaryType())])
+    return dealt.groupBy("band", "cell").applyInArrow(compared, schema)
+
+
+def shared_features(keys: np.ndarray, n: int) -> np.ndarray:
+    """How many features each two of ``n`` texts share."""
+    owner = _owner(keys)
+    _, feature, holders = np.unique(keys << np.uint64(20), return_inverse=True, return_counts=True)
+    common = holders[feature] > 1
+    number = (np.cumsum(holders > 1) - 1)[feature[common]]
+    order = np.argsort(number)
+    owner, number = owner[common][order], number[order]
+    shared = np.zeros((n, n))
+    for start in range(0, int((holders > 1).sum()), PRODUCT_FEATURES):
+        first, after = np.searchsorted(number, (start, start + PRODUCT_FEATURES))
+        held = np.zeros((n, PRODUCT_FEATURES), np.float32)
+        held[owner[first:after], number[first:after] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs of ``item`` and ``other.item``, each once."""
+    ends = [end("item", "other.item") for end in (F.least, F.greatest)]
+    return stored(pairs.select(ends[0].alias("item"), ends[1].alias("other")).distinct(), "near_groups")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("item", "other")).alias("item"))
+
+
+def _bodies(items: DataFrame, bodies_of: Callable[[HashFilter], DataFrame]) -> DataFrame:
+    """``(item, body)`` of at least the given items, each once."""
+    wanted = HashFilter(items.select(digest_hash("item").alias("hash")), "hash")
     if wanted.empty:
-        return pairs
-    bodies = stored(bodies_of(wanted).dropDuplicates(["item"]), "near_groups")
+        return items.sparkSession.createDataFrame([], BODIES)
+    return stored(bodies_of(wanted).dropDuplicates(["item"]), "near_groups")
+
+
+def _verified(pairs: DataFrame, bodies: DataFrame, features: Features, similarity: float) -> DataFrame:
+    """The pairs whose features have at least the given Jaccard similarity."""
     others = bodies.select(F.col("item").alias("other"), F.col("body").alias("other_body"))
     both = pairs.join(bodies, "item").join(others, "other")
     alike = jaccard("body", "other_body", features) >= similarity - 1e-12
