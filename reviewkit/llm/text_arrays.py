@@ -1,7 +1,7 @@
 """Texts of an Arrow batch as flat NumPy arrays: words, lines and their hashes.
 
 Functions that look at every word of a corpus work on these arrays instead of
-Python strings.  Batches are cut into pieces of about a megabyte of text, so a
+Python strings.  Batches are cut into pieces of about 256 KB of text, so a
 worker's memory depends on its longest single text and not on the batch size.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
 
