@@ -1,6 +1,6 @@
-"""Connected components of an undirected graph given as an edge DataFrame.
+"""Connected components, cores and influence in a graph given as an edge DataFrame.
 
-Tasks first join the edges they hold with a union-find of bounded size, each
+For components, tasks first join the edges they hold with a union-find of bounded size, each
 into one star per component around its smallest id.  Alternating large-star
 and small-star steps then connect the stars of different tasks: each step looks
 at every node with its neighbours and hangs neighbours on the smallest of them,
@@ -22,12 +22,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reviewkit.workspace import stored
 
 #: Nodes that a task's union-find holds before it hands on its stars and starts anew.
 LOCAL_NODES = 500_000
+#: Steps of a random walk that are planned at once.
+STEPS = 3
 
 
 def connected_components(
@@ -128,3 +131,55 @@ def _small_star(links: DataFrame) -> DataFrame:
         .select(F.col("parent").alias("child"), F.col("low").alias("parent"))
     )
     return moved.unionByName(smallest.withColumnRenamed("low", "parent"))
+
+
+def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, degree, core)`` for every node of an undirected graph without repeated edges or loops.
+
+    ``core`` is the largest k for which the node belongs to some set of nodes
+    that each have k neighbours in the set.  It starts as the degree and comes
+    down to the largest k for which k neighbours still have k or more, until
+    nothing changes.  Neighbours are counted by their values before anything is
+    ranked, so a hub sends a few counts and not all its edges to one task.
+    """
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ((src, dst), (dst, src))]
+    links = stored(edges.select(F.explode(F.array(*ends)).alias("e")).select("e.*"), "cores")
+    cores = stored(links.groupBy("node").agg(F.count(F.lit(1)).alias("degree")).withColumn("core", F.col("degree")), "cores")
+    upwards = W.partitionBy("node").orderBy(F.desc("value")).rowsBetween(W.unboundedPreceding, W.currentRow)
+    while True:
+        others = cores.select(F.col("node").alias("other"), F.col("core").alias("value"))
+        values = links.join(others, "other").join(cores, "node").select("node", "degree", "core", F.least("value", "core").alias("value"))
+        counts = values.groupBy("node", "degree", "core", "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.withColumn("reached", F.least("value", F.sum("n").over(upwards)))
+        lowered = stored(reached.groupBy("node", "degree", "core").agg(F.max("reached").alias("lowered")), "cores")
+        cores = lowered.select("node", "degree", F.col("lowered").alias("core"))
+        if lowered.filter("lowered < core").isEmpty():
+            return cores
+
+
+def influence(edges: DataFrame, nodes: DataFrame, keep: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """``(node, influence)``: how much of a random walk along weighted ``edges`` ends at each of ``nodes``.
+
+    ``edges`` has ``source, target, weight``, one row per pair.  The walk goes
+    on with probability ``keep`` and starts anew at any node otherwise, also
+    where no edge leads on.  The visits of one to ``STEPS`` further steps are
+    added at a time, until those of a round are less than ``tolerance`` of all.
+    """
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("all"))
+    moves = edges.join(totals, "source").select("source", "target", (keep * F.col("weight") / F.col("all")).alias("share"))
+    moves = stored(moves, "influence")
+    latest = visits = nodes.select("node", F.lit(1.0).alias("visits"))
+    while True:
+        steps = []
+        for _ in range(STEPS):
+            moved = latest.join(moves, F.col("node") == F.col("source")).groupBy("target")
+            latest = moved.agg(F.sum(F.col("visits") * F.col("share")).alias("visits")).withColumnRenamed("target", "node")
+            steps.append(latest)
+        latest = stored(latest, "influence")
+        more = [*steps[:-1], latest]
+        for step in more:
+            visits = visits.unionByName(step)
+        visits = stored(visits.groupBy("node").agg(F.sum("visits").alias("visits")), "influence")
+        total, added = visits.agg(F.sum("visits")).first()[0], latest.agg(F.sum("visits")).first()[0]
+        if not added or added <= tolerance * total:
+            return visits.select("node", (F.col("visits") / F.lit(total or 1.0)).alias("influence"))

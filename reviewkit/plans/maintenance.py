@@ -1,11 +1,4 @@
-"""Keeping the review table in shape: deduplication, exports, merging CSV
-deliveries, applying the change feed and spotting late loads.
-
-The review table kept by the merge jobs is a Parquet folder partitioned by a
-hash bucket of ``review_id``.  Merges rewrite only the buckets that hold
-changed ids (``reviewkit.sinks.tables.rewrite_buckets``), and every merge is
-idempotent: running it again with the same input leaves the table as it is.
-"""
+"""Keeping review data in shape: deduplication, exports and spotting late loads."""
 
 from __future__ import annotations
 
@@ -16,19 +9,17 @@ from pyspark.sql import types as T
 from reviewkit.functions.time import epoch_to_year
 from reviewkit.operators.dedup import distinct_reviews as dedup_reviews
 from reviewkit.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
-from reviewkit.sinks.tables import BUCKET_COL, path_exists, read_buckets, rewrite_buckets, with_bucket, write_table
+from reviewkit.sinks.tables import write_table
 from reviewkit.sinks.text import write_delivery_csv
 from reviewkit.sources.delivery import good_records, parse_deliveries
 from reviewkit.sources.files import scan_delivery_files
-from reviewkit.sources.tables import read_changes, read_delivery_lines, read_reviews
+from reviewkit.sources.tables import read_reviews
 from reviewkit.workspace import job_dir
 
-REVIEW_BUCKETS = 64
 PREVIEW_ROWS = 10
 MAX_LAG_S = 30 * 24 * 3600
 # Width, in review ids, of the id ranges used by the late-arrival scan.
 ID_RANGE = 1 << 20
-CHANGE_OPS = ("helpful", "edit", "delete")
 
 
 def distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,144 +66,6 @@ def reviews_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_delivery_csv(spark, dedup_reviews(read_reviews(spark, tables_dir)), out)
 
 
-def ensure_review_table(spark: SparkSession, table: str, base: DataFrame, extra: dict) -> None:
-    """Create the bucketed review table from ``base`` unless it exists.
-
-    ``extra`` maps additional column names to their initial value expressions.
-    """
-    if path_exists(spark, table):
-        return
-    rows = dedup_reviews(base).select(*REVIEW_COLUMNS, *[v.alias(k) for k, v in extra.items()])
-    with_bucket(rows, "review_id", REVIEW_BUCKETS).write.mode("overwrite").partitionBy(
-        BUCKET_COL
-    ).parquet(table)
-
-
-def latest_deliveries(delivered: DataFrame) -> DataFrame:
-    """The last delivered record of every review id (by delivery time, file, line)."""
-    order = F.struct("delivered_at", "file_name", "line_no")
-    latest = delivered.filter(F.col("review_id").isNotNull()).groupBy("review_id").agg(
-        F.max_by(F.struct(*REVIEW_COLUMNS), order).alias("r")
-    )
-    return latest.select("r.*")
-
-
-def upsert_deliveries(spark: SparkSession, table: str, delivered: DataFrame) -> None:
-    """Merge delivered records into the review table: the last delivery of an id replaces its row."""
-    latest = latest_deliveries(delivered).withColumn("from_delivery", F.lit(True))
-
-    def recompute(current: DataFrame) -> DataFrame:
-        kept = current.join(latest.select("review_id"), "review_id", "left_anti")
-        return kept.unionByName(latest.select(*current.columns))
-
-    rewrite_buckets(spark, table, latest.select("review_id"), "review_id", REVIEW_BUCKETS, recompute)
-
-
-def reviews_upsert_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The review table after merging the CSV deliveries by review id."""
-    table = f"{job_dir(spark, 'upsert_from_csv', tables_dir)}/reviews"
-    ensure_review_table(spark, table, read_reviews(spark, tables_dir), {"from_delivery": F.lit(False)})
-    delivered = good_records(parse_deliveries(read_delivery_lines(spark, tables_dir)))
-    upsert_deliveries(spark, table, delivered)
-    return read_buckets(spark, table, "review_id").select(*REVIEW_COLUMNS, "from_delivery")
-
-
-def normalized_changes(changes: DataFrame) -> DataFrame:
-    """Change events once per ``change_id``, with ``op`` trimmed and lower-cased."""
-    return (
-        changes.dropDuplicates(["change_id"])
-        .withColumn("op", F.lower(F.trim(F.col("op"))))
-        .filter(F.col("op").isin(*CHANGE_OPS))
-    )
-
-
-def change_effects(events: DataFrame) -> DataFrame:
-    """Net effect of events per review, independent of the order they arrive in.
-
-    Every field takes the value of its latest setting event by
-    ``(changed_at, change_id)``; any delete removes the review.  Because the
-    effect of a set of events is a per-field maximum, effects of event batches
-    combine associatively and replaying events changes nothing.
-    """
-    order = F.struct("changed_at", "change_id")
-    op = F.col("op")
-
-    def latest(value, when):
-        return F.max_by(F.when(when, F.struct(order.alias("o"), value.alias("v"))), F.when(when, order))
-
-    helpful = op == "helpful"
-    edit = op == "edit"
-    return events.groupBy("review_id").agg(
-        latest(F.struct("helpful_num", "helpful_den"), helpful).alias("helpful"),
-        latest(F.col("score"), edit & F.col("score").isNotNull()).alias("score"),
-        latest(F.col("summary"), edit & F.col("summary").isNotNull()).alias("summary"),
-        latest(F.col("text"), edit & F.col("text").isNotNull()).alias("text"),
-        F.max(F.when(op == "delete", order)).alias("deleted"),
-        F.max("changed_at").alias("last_changed_at"),
-    )
-
-
-def combine_effects(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two effect tables (e.g. stored state and a new batch) per review."""
-    both = a.unionByName(b)
-
-    def later(c):
-        return F.max_by(F.col(c), F.col(c)["o"]).alias(c)
-
-    return both.groupBy("review_id").agg(
-        later("helpful"),
-        later("score"),
-        later("summary"),
-        later("text"),
-        F.max("deleted").alias("deleted"),
-        F.max("last_changed_at").alias("last_changed_at"),
-    )
-
-
-def review_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The review table after applying the change feed (helpful counts, edits, deletions)."""
-    out = job_dir(spark, "changes_apply", tables_dir)
-    table = f"{out}/reviews"
-    base = read_reviews(spark, tables_dir)
-    ensure_review_table(spark, table, base, {"last_changed_at": F.lit(None).cast("timestamp_ntz")})
-    events = normalized_changes(read_changes(spark, tables_dir))
-    known = base.select("review_id").distinct()
-    events.join(known, "review_id", "left_anti").write.mode("overwrite").parquet(f"{out}/unknown_events")
-    effects = change_effects(events.join(known, "review_id", "left_semi"))
-
-    def recompute(current: DataFrame) -> DataFrame:
-        return apply_row_effects(current, effects)
-
-    rewrite_buckets(spark, table, effects.select("review_id"), "review_id", REVIEW_BUCKETS, recompute)
-    return read_buckets(spark, table, "review_id").select(*REVIEW_COLUMNS, "last_changed_at")
-
-
-def apply_row_effects(current: DataFrame, effects: DataFrame) -> DataFrame:
-    """Apply per-review effects to rows that carry ``last_changed_at``."""
-    e = effects.select(
-        "review_id",
-        F.col("helpful").alias("_helpful"),
-        F.col("score").alias("_score"),
-        F.col("summary").alias("_summary"),
-        F.col("text").alias("_text"),
-        F.col("deleted").alias("_deleted"),
-        F.col("last_changed_at").alias("_last"),
-    )
-    joined = current.join(e, "review_id", "left").filter(F.col("_deleted").isNull())
-    out = []
-    for c in REVIEW_COLUMNS:
-        if c in ("helpful_num", "helpful_den"):
-            out.append(
-                F.when(F.col("_helpful").isNotNull(), F.col("_helpful")["v"][c]).otherwise(F.col(c)).alias(c)
-            )
-        elif c in ("score", "summary", "text"):
-            out.append(F.coalesce(F.col(f"_{c}")["v"], F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    last = F.greatest(F.col("last_changed_at"), F.col("_last"))
-    return joined.select(*out, last.alias("last_changed_at"))
-
-
 def late_reviews(reviews: DataFrame, max_lag_s: int = MAX_LAG_S) -> DataFrame:
     """Records whose time is more than ``max_lag_s`` below the highest time loaded before them.
 
@@ -267,27 +120,3 @@ FROM (SELECT review_id, epoch_s,
       FROM (SELECT DISTINCT review_id, epoch_s FROM product_reviews WHERE epoch_s IS NOT NULL))
 WHERE high_before - epoch_s > 2592000
 """
-
-REVIEW_CHANGES_APPLY_SQL = """
-WITH base AS (SELECT DISTINCT * FROM product_reviews),
-     ev AS (SELECT DISTINCT change_id, review_id, changed_at, lower(trim(op)) AS op,
-                   helpful_num, helpful_den, score, summary, text
-            FROM review_changes
-            WHERE lower(trim(op)) IN ('helpful', 'edit', 'delete')),
-     eff AS (SELECT review_id,
-                    arg_max(struct_pack(n := helpful_num, d := helpful_den), (changed_at, change_id))
-                        FILTER (WHERE op = 'helpful') AS h,
-                    arg_max(score, (changed_at, change_id)) FILTER (WHERE op = 'edit' AND score IS NOT NULL) AS e_score,
-                    arg_max(summary, (changed_at, change_id)) FILTER (WHERE op = 'edit' AND summary IS NOT NULL) AS e_summary,
-                    arg_max(text, (changed_at, change_id)) FILTER (WHERE op = 'edit' AND text IS NOT NULL) AS e_text,
-                    bool_or(op = 'delete') AS deleted,
-                    max(changed_at) AS last_changed_at
-             FROM ev GROUP BY review_id)
-SELECT b.review_id, b.product_id, b.user_id, b.profile_name,
-       CASE WHEN e.h IS NOT NULL THEN e.h.n ELSE b.helpful_num END AS helpful_num,
-       CASE WHEN e.h IS NOT NULL THEN e.h.d ELSE b.helpful_den END AS helpful_den,
-       coalesce(e.e_score, b.score) AS score, b.epoch_s, coalesce(e.e_summary, b.summary) AS summary,
-       coalesce(e.e_text, b.text) AS text, e.last_changed_at
-FROM base b LEFT JOIN eff e ON b.review_id = e.review_id
-WHERE e.deleted IS NOT TRUE
-"""

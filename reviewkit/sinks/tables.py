@@ -1,27 +1,25 @@
-"""Stored tables: create, load, replace and merge.
-
-Tables are Parquet folders, optionally registered in the session catalog
-under a name.  ``rewrite_buckets`` merges changes into a table partitioned by
-a hash bucket of its key: only the buckets holding changed keys are read,
-recomputed, checkpointed to the shared checkpoint folder (so the new rows no
-longer depend on the files being replaced) and written back with dynamic
-partition overwrite.  Every rewritten bucket holds one marker row with a NULL
-key, so that a bucket whose rows are all gone is replaced too; ``read_buckets``
-leaves the markers out.
+"""Stored tables: create if absent, replace, merge, drop.
+
+Tables are Parquet folders, optionally registered in the session catalog under
+a name.  ``merge_into_buckets`` changes a table partitioned by a hash bucket of
+its key in place: the rows of the touched buckets are combined with the new ones
+and replace them, each bucket written once by one task.  Spark writes the new
+files aside and swaps them in at the end, so the old ones stay readable, and a
+lost executor recomputable, until the merge is done.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
-
-from reviewkit.workspace import cut_lineage
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-BUCKET_COL = "bucket"
+#: Partition columns of a bucketed table: how many buckets it has, and the row's own.
+BUCKETS, BUCKET = "buckets", "bucket"
+ROWS_PER_BUCKET = 1_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,10 +36,33 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Declare an external Parquet table unless it exists."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+def create_table(
+    spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Declare an external Parquet table unless it exists, and keep what it holds.
+
+    A table of this name, or files of an earlier session at ``location``, must
+    have the same columns; otherwise a ``ValueError`` says what differs.
+    Inserts that overwrite replace only the partitions they have rows for.
+    """
+    stored = None
+    if spark.catalog.tableExists(name):
+        stored = spark.table(name).schema
+    elif path_exists(spark, location):
+        stored = spark.read.parquet(location).schema
+    wanted = {f.name: f.dataType.simpleString() for f in schema}
+    found = wanted if stored is None else {f.name: f.dataType.simpleString() for f in stored}
+    if found != wanted:
+        differing = sorted(dict(found.items() ^ wanted.items()))
+        raise ValueError(f"table {name} exists with other columns; these differ: {', '.join(differing)}")
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in wanted.items())
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') {partitions} LOCATION '{location}'"
+    )
+    if partition_by and stored is not None and spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true":
+        spark.catalog.recoverPartitions(name)
 
 
 def create_table_as(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -52,11 +73,6 @@ def create_table_as(df: DataFrame, name: str, location: str, partition_by: Seque
     writer.saveAsTable(name)
 
 
-def load_overwrite(df: DataFrame, name: str, location: str) -> None:
-    """Replace the contents of table ``name`` with ``df``."""
-    create_table_as(df, name, location)
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite the Parquet folder ``path`` with ``df``."""
     writer = df.write.mode("overwrite")
@@ -65,50 +81,33 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def with_bucket(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
-    """Add the hash bucket of ``key``."""
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
+def create_bucketed_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Declare a table for ``merge_into_buckets`` unless it exists; ``schema`` is without its partition columns."""
+    partitions = [StructField(c, IntegerType()) for c in (BUCKETS, BUCKET)]
+    create_table(spark, name, StructType([*schema.fields, *partitions]), location, [BUCKETS, BUCKET])
 
 
-def read_buckets(spark: SparkSession, table_path: str, key: str, buckets: Sequence[int] | None = None) -> DataFrame:
-    """The rows of a bucketed table, or of some of its buckets."""
-    table = spark.read.parquet(table_path)
-    if buckets is not None:
-        table = table.filter(F.col(BUCKET_COL).isin(list(buckets)))
-    return table.filter(F.col(key).isNotNull()).drop(BUCKET_COL)
+def read_buckets(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a bucketed table."""
+    return spark.table(name).drop(BUCKETS, BUCKET)
 
 
-def rewrite_buckets(
-    spark: SparkSession,
-    table_path: str,
-    changed_keys: DataFrame,
-    key: str,
-    n_buckets: int,
-    recompute: Callable[[DataFrame], DataFrame],
+def merge_into_buckets(
+    spark: SparkSession, name: str, new: DataFrame, key: str, combine: Callable[[DataFrame, list[str]], DataFrame]
 ) -> None:
-    """Merge changes into a bucketed table in place.
+    """Merge ``new``, a stored table of the same columns, into the bucketed table ``name``.
 
-    ``changed_keys`` lists the keys that change.  ``recompute`` receives the
-    current rows of every bucket holding such a key and returns the complete
-    new contents of those buckets (same columns, without the bucket column).
-    Other buckets are not touched.
+    ``combine`` gets old and new rows and the columns to group them by, and
+    returns one row per group.  The first rows decide how many buckets the table
+    has, about ``ROWS_PER_BUCKET`` rows for each.
     """
-    touched = [
-        r[0]
-        for r in with_bucket(changed_keys.select(key), key, n_buckets)
-        .select(BUCKET_COL)
-        .distinct()
-        .collect()
-    ]
+    first = spark.table(name).select(BUCKETS).first()
+    buckets = first[0] if first else -(-new.count() // ROWS_PER_BUCKET) or 1
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    placed = new.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket)
+    touched = [row[0] for row in placed.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = read_buckets(spark, table_path, key, touched)
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
-    rows = with_bucket(recompute(current), key, n_buckets).unionByName(markers, allowMissingColumns=True)
-    new_rows = cut_lineage(rows)
-    (
-        new_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(table_path)
-    )
+    table = spark.table(name)
+    rows = table.filter(F.col(BUCKET).isin(touched)).unionByName(placed).repartition(len(touched), BUCKETS, BUCKET)
+    combine(rows, [BUCKETS, BUCKET, key]).select(*table.columns).write.insertInto(name, overwrite=True)

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from reviewkit.plans import deliveries, maintenance
+from reviewkit.plans import deliveries, review_table
 from reviewkit.plans.jobs import run_job
 from reviewkit.sources.delivery import assemble_records, bad_records, good_records, parse_deliveries, parse_records
 from reviewkit.sources.files import scan_delimited_lines, scan_delivery_files
@@ -80,7 +80,7 @@ def test_delivery_report_accounts_for_every_record(spark, sf01):
 
 
 def test_upsert_takes_last_delivery(spark, sf01):
-    merged = {r.review_id: r for r in maintenance.reviews_upsert_from_csv(spark, sf01).collect()}
+    merged = {r.review_id: r for r in review_table.reviews_upsert_from_csv(spark, sf01).collect()}
     good, _ = plain_records(sf01)
     last = {}
     for row in sorted(good, key=lambda r: (r[12], r[10], r[11])):
@@ -92,7 +92,7 @@ def test_upsert_takes_last_delivery(spark, sf01):
         assert merged[rid].from_delivery
         assert tuple(merged[rid])[:10] == tuple(row[:10])
     assert sum(1 for r in merged.values() if not r.from_delivery) == len(base_ids - set(last))
-    again = {r.review_id: tuple(r) for r in maintenance.reviews_upsert_from_csv(spark, sf01).collect()}
+    again = {r.review_id: tuple(r) for r in review_table.reviews_upsert_from_csv(spark, sf01).collect()}
     assert again == {k: tuple(v) for k, v in merged.items()}
 
 

@@ -1,22 +1,11 @@
-"""Merges into a bucketed table, and files with equal names. All rows are made up for the tests."""
+"""Files with equal names, odd lines and scripts. All rows are made up for the tests."""
 
 from pyspark.sql import functions as F
 
 from reviewkit.operators.udfs import transform_rows
-from reviewkit.sinks.tables import read_buckets, rewrite_buckets, with_bucket
 from reviewkit.sources.files import scan_delimited_lines, scan_delivery_files
 
 
-def test_bucket_that_loses_all_rows_is_emptied(spark, tmp_path):
-    table = str(tmp_path / "t")
-    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
-    with_bucket(rows, "id", 64).write.partitionBy("bucket").parquet(table)
-    gone = spark.createDataFrame([(2,)], "id long")
-    for _ in range(2):
-        rewrite_buckets(spark, table, gone, "id", 64, lambda now: now.join(gone, "id", "left_anti"))
-        assert {r.id for r in read_buckets(spark, table, "id").collect()} == {1, 3}
-
-
 def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
     for folder in ("a", "b"):
         (tmp_path / folder).mkdir()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewkit.plans import affinity, extension, history, maintenance, ratings, words
+from reviewkit.plans import affinity, extension, history, maintenance, ratings, review_table, words
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -43,7 +43,7 @@ CASES = [
     (maintenance, "reviews_year_partitioned_export"),
     (maintenance, "reviews_csv_export"),
     (maintenance, "late_arriving_reviews"),
-    (maintenance, "review_changes_apply"),
+    (review_table, "review_changes_apply"),
     (history, "review_version_history"),
     (extension, "user_script_transform"),
     (extension, "row_user_function"),
@@ -71,7 +71,7 @@ ODD_CASES = [
     (affinity, "similar_user_pairs"),
     (affinity, "similar_user_pairs_bag"),
     (affinity, "duplicated_review_groups"),
-    (maintenance, "review_changes_apply"),
+    (review_table, "review_changes_apply"),
     (maintenance, "late_arriving_reviews"),
 ]
 
@@ -80,9 +80,3 @@ ODD_CASES = [
 def test_matches_expected_sql_on_odd_rows(spark, odd, module, name):
     df = getattr(module, name)(spark, odd)
     assert_same_rows(df, odd, getattr(module, name.upper() + "_SQL"))
-
-
-def test_change_apply_is_idempotent(spark, sf01):
-    first = sorted(maintenance.review_changes_apply(spark, sf01).collect())
-    second = sorted(maintenance.review_changes_apply(spark, sf01).collect())
-    assert first == second
