@@ -30,7 +30,7 @@ from reviewkit.workspace import stored
 #: Nodes that a task's union-find holds before it hands on its stars and starts anew.
 LOCAL_NODES = 500_000
 #: Steps of a random walk that are planned at once.
-STEPS = 3
+STEPS = 5
 
 
 def connected_components(
@@ -162,24 +162,21 @@ def influence(edges: DataFrame, nodes: DataFrame, keep: float = 0.85, tolerance:
 
     ``edges`` has ``source, target, weight``, one row per pair.  The walk goes
     on with probability ``keep`` and starts anew at any node otherwise, also
-    where no edge leads on.  The visits of one to ``STEPS`` further steps are
-    added at a time, until those of a round are less than ``tolerance`` of all.
+    where no edge leads on.  Visits are one for every start and what the visits
+    before hand on; ``STEPS`` steps are planned at a time, until they add less
+    than ``tolerance`` of all visits.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("all"))
     moves = edges.join(totals, "source").select("source", "target", (keep * F.col("weight") / F.col("all")).alias("share"))
     moves = stored(moves, "influence")
-    latest = visits = nodes.select("node", F.lit(1.0).alias("visits"))
+    visits = starts = nodes.select("node", F.lit(1.0).alias("visits"))
+    total = 0.0
     while True:
-        steps = []
         for _ in range(STEPS):
-            moved = latest.join(moves, F.col("node") == F.col("source")).groupBy("target")
-            latest = moved.agg(F.sum(F.col("visits") * F.col("share")).alias("visits")).withColumnRenamed("target", "node")
-            steps.append(latest)
-        latest = stored(latest, "influence")
-        more = [*steps[:-1], latest]
-        for step in more:
-            visits = visits.unionByName(step)
-        visits = stored(visits.groupBy("node").agg(F.sum("visits").alias("visits")), "influence")
-        total, added = visits.agg(F.sum("visits")).first()[0], latest.agg(F.sum("visits")).first()[0]
-        if not added or added <= tolerance * total:
+            moved = visits.join(moves, F.col("node") == F.col("source"))
+            arrived = starts.unionByName(moved.select(F.col("target").alias("node"), (F.col("visits") * F.col("share")).alias("visits")))
+            visits = arrived.groupBy("node").agg(F.sum("visits").alias("visits"))
+        visits = stored(visits, "influence")
+        before, total = total, visits.agg(F.sum("visits")).first()[0] or 0.0
+        if total - before <= tolerance * total:
             return visits.select("node", (F.col("visits") / F.lit(total or 1.0)).alias("influence"))

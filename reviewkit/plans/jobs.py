@@ -22,7 +22,7 @@ from reviewkit.plans.ratings import scored_records, top_distinct_products_from_r
 from reviewkit.plans.words import top_words_from_reviews
 from reviewkit.schema import REVIEW_COLUMNS
 from reviewkit.sinks.tables import create_table_as, drop_table
-from reviewkit.sinks.text import write_key_value, write_single_text, write_tsv_directory
+from reviewkit.sinks.text import read_key_value, write_key_value, write_single_text, write_tsv_directory
 from reviewkit.sources.delivery import good_records, parse_deliveries
 from reviewkit.sources.files import scan_delivery_files
 
@@ -89,11 +89,8 @@ def user_top_products_distinct_kv(spark: SparkSession, input_path: str, output_p
     records = scored_records(delivered_reviews(spark, input_path), distinct=False)
     nested = nest_ranked(top_distinct_products_from_records(records), ["user_id"], ["product_id", "score"])
     write_key_value(nested, output_path, "user_id", "top")
-    lines = spark.read.text(output_path)
-    parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(
-        F.get(parts, 0).alias("user_id"), F.from_json(F.get(parts, 1), TOP_LIST_TYPE).alias("top")
-    )
+    lines = read_key_value(spark, output_path, "user_id", "top")
+    return lines.withColumn("top", F.from_json("top", TOP_LIST_TYPE))
 
 
 def similar_user_pairs_csv(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

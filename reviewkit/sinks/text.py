@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewkit.schema import CSV_HEADER, REVIEW_COLUMNS
 
 NULL_MARK = "\\N"
+#: Signs of a key that would end it or its line, and what is written instead; the backslash comes first.
+ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def write_single_text(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
@@ -38,7 +40,7 @@ def write_key_value(df: DataFrame, path: str, key: str, value: str) -> None:
     Backslashes, tabs and line breaks in a key are written as escapes.
     """
     escaped = F.col(key).cast("string")
-    for sign, escape in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+    for sign, escape in ESCAPES:
         escaped = F.replace(escaped, F.lit(sign), F.lit(escape))
     (
         df.select(F.concat_ws("\t", escaped, F.to_json(F.col(value))).alias("value"))
@@ -47,6 +49,16 @@ def write_key_value(df: DataFrame, path: str, key: str, value: str) -> None:
     )
 
 
+def read_key_value(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The lines of ``write_key_value``: the key as it was, and the value's JSON form."""
+    parts = F.split("value", "\t", 2)
+    # Cut at the escapes, so that the backslash of one is never taken for the start of another.
+    signs = F.regexp_extract_all(F.get(parts, 0), F.lit(r"(?s)\\.|[^\\]+"), 0)
+    meant = F.create_map(*[F.lit(text) for sign, escape in ESCAPES for text in (escape, sign)])
+    plain = F.array_join(F.transform(signs, lambda s: F.coalesce(F.try_element_at(meant, s), s)), "")
+    return spark.read.text(path).select(plain.alias(key), F.get(parts, 1).alias(value))
+
+
 def write_tsv_directory(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
     """Overwrite ``path`` with sorted, unquoted tab-separated rows (NULL as ``\\N``)."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in df.columns]

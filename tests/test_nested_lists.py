@@ -24,3 +24,14 @@ def test_preview(spark, sf001):
     stored = {tuple(r) for r in read_reviews(spark, sf001).collect()}
     shown = [tuple(r) for r in maintenance.review_preview(spark, sf001).collect()]
     assert len(shown) == 10 and set(shown) <= stored
+
+
+def test_full_lists_hold_all_scores_best_first(spark, sf01):
+    rated = {}
+    for r in read_reviews(spark, sf01).distinct().collect():
+        if None not in (r.user_id, r.product_id, r.score):
+            rated.setdefault(r.user_id, []).append((-r.score, r.product_id))
+    found = {row[0]: row[1] for row in ratings.user_scored_product_lists(spark, sf01).collect()}
+    assert {u: [(e.product_id, e.score) for e in entries] for u, entries in found.items()} == {
+        u: [(product, -score) for score, product in sorted(entries)] for u, entries in rated.items()
+    }
