@@ -81,9 +81,11 @@ def balancing_factors(strata: DataFrame, targets: DataFrame, most: float = MOST_
     with the factor, so a Newton step follows the slope of their sum, kept to
     one unit at most, until all sources are at their targets.  Where every
     rate is beyond its limit the sum is flat, and the factor returns to the
-    edge of the limits.
+    edge of the limits.  Factors that supplied too little or too much bound
+    the next ones: a step that leaves these bounds halves them instead.
     """
-    state = stored(targets.withColumn("tilt", F.lit(0.0)), "mixing")
+    bounds = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
+    state = stored(targets.withColumns({"tilt": F.lit(0.0), **bounds}), "mixing")
     while True:
         rate = F.col("prior") * F.exp("tilt")
         free = rate <= most * (1 + 1e-12)
@@ -100,16 +102,21 @@ def balancing_factors(strata: DataFrame, targets: DataFrame, most: float = MOST_
         newton = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), gap / F.col("slope")))
         step = F.when(F.col("slope") > 0, newton).when(gap < 0, F.col("edge") - F.col("tilt"))
         moving = F.abs(gap) > TOLERANCE * F.greatest(F.col("target"), F.lit(1.0))
+        low = F.when(gap > 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(gap < 0, F.col("tilt")).otherwise(F.col("high"))
+        aimed = F.col("tilt") + step
+        inside = (aimed > low) & (aimed < high)
+        tilt = F.when(moving & step.isNotNull(), F.when(inside, aimed).otherwise((low + high) / 2)).otherwise(F.col("tilt"))
         state = stored(
             state.join(supply, F.col("of_source").eqNullSafe(F.col("source")), "left").select(
                 *targets.columns,
-                (F.col("tilt") + F.when(moving & step.isNotNull(), step).otherwise(0.0)).alias("tilt"),
-                (moving & step.isNotNull()).alias("moving"),
+                tilt.alias("tilt"), low.alias("low"), high.alias("high"),
+                (moving & step.isNotNull() & (tilt != F.col("tilt"))).alias("moving"),
             ),
             "mixing",
         )
         if not state.agg(F.max("moving")).first()[0]:
-            return state.drop("moving")
+            return state.drop("moving", "low", "high")
         state = state.drop("moving")
 
 

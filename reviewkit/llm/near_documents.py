@@ -37,8 +37,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: At the similarity itself, 99.8 % of the pairs share one of these bands.
 BANDS, BAND_ROWS = 21, 6
-#: With fewer shingles only equal texts can reach the similarity.
-LEAST_SHINGLES = 4
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +100,7 @@ def document_signatures(docs: DataFrame) -> DataFrame:
                 again = _occurrence(owner, hashes)
                 first = np.flatnonzero(again == 0)
                 weights = np.diff(np.append(first, len(hashes)))
-                enough = np.bincount(owner, minlength=texts.n) >= LEAST_SHINGLES
+                enough = np.bincount(owner, minlength=texts.n) > 0
                 used = enough[owner[first]]
                 number = np.cumsum(enough) - 1
                 bags = bag_signatures(int(enough.sum()), number[owner[first][used]], hashes[first][used], weights[used])
@@ -139,7 +137,7 @@ def near_document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """``(doc_id, class_id, kept)`` for every row of ``docs``.
 
     Documents are in one class if equal texts or near-duplicate links connect
-    them; ``class_id`` is the smallest ``doc_id`` of the class and ``kept``
+    them, texts under five words only if they are equal; ``class_id`` is the smallest ``doc_id`` of the class and ``kept``
     marks that document.  Texts without words, NULL included, are classes of
     their own.
     """

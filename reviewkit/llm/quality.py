@@ -10,8 +10,9 @@ and texts made mostly of repeated word windows are always rejected.
 All documents take part in the estimates.  A language and source is dealt at
 random into blocks of about ``BLOCK_ROWS`` rows, each block gets an MCD
 estimate of its own, and the block estimates are averaged, so no task holds a
-large group.  Languages and sources with fewer than ``MIN_GROUP_ROWS``
-documents share one estimate over all small groups together.
+large group.  Every language is estimated over all its sources in the same way,
+and counts like ``LANGUAGE_ROWS`` further documents of each: a small source leans
+towards its language, a large one stands for itself.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from reviewkit.workspace import stored
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 BLOCK_ROWS = 1024
-MIN_GROUP_ROWS = 200
+LANGUAGE_ROWS = 50
 #: Mahalanobis distance, in robust standard deviations, over which a document is rejected.
 MAX_DISTANCE = 4.5
 
@@ -113,7 +114,7 @@ def _squared_distances(x: np.ndarray, center: np.ndarray, cov: np.ndarray) -> np
 _P = len(FEATURES)
 _CENTER = [f"center_{i}" for i in range(_P)]
 _COV = [f"cov_{i}_{j}" for i in range(_P) for j in range(_P)]
-_GROUP = ["group_lang", "group_source", "small_group"]
+_GROUP = ["group_lang", "group_source"]
 
 
 def _block_estimate(rows: pd.DataFrame) -> pd.DataFrame:
@@ -126,39 +127,14 @@ def _block_estimate(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def usual_shapes(shapes: DataFrame, lang: str = "lang", source: str = "source") -> tuple[DataFrame, DataFrame]:
-    """Groups of the documents, and the mean and inverse covariance of each group.
-
-    ``shapes`` has the columns ``lang``, ``source`` and the struct ``shape``.
-    NULL languages and sources are groups like others.
-    """
-    vectors = shapes.select(
-        F.col(lang).alias("group_lang"), F.col(source).alias("group_source"),
-        F.xxhash64("shape", *[c for c in shapes.columns if c != "shape"]).alias("at"),
-        *[c.alias(name) for name, c in feature_columns("shape").items()],
-    )
-    sizes = vectors.groupBy("group_lang", "group_source").agg(F.count(F.lit(1)).alias("group_rows"))
-    small = F.col("group_rows") < MIN_GROUP_ROWS
-    groups = sizes.withColumn("small_group", small)
-    small_rows = F.sum(F.when(small, F.col("group_rows")))
-    total = groups.agg(small_rows.alias("small_rows")).first()["small_rows"] or 0
-    rows = F.when(small, F.lit(total)).otherwise(F.col("group_rows"))
-    groups = groups.withColumn("blocks", F.ceil(rows / BLOCK_ROWS)).drop("group_rows")
-    dealt = (
-        _with_group(vectors, groups)
-        .withColumn("block", F.pmod("at", "blocks"))
-        .withColumns({c: F.when(~F.col("small_group"), F.col(c)) for c in ("group_lang", "group_source")})
-        .select(*_GROUP, "block", *FEATURES)
-    )
-    fields = "group_lang string, group_source string, small_group boolean, n_rows bigint, "
-    fields += ", ".join(f"{c} double" for c in [*_CENTER, *_COV])
-    blocks = dealt.repartition(*_GROUP, "block").groupBy(*_GROUP, "block").applyInPandas(_block_estimate, fields)
+def _group_estimates(vectors: DataFrame) -> DataFrame:
+    """``(group_lang, group_source, n_rows)`` and the averaged block estimates of each group."""
+    blocks = vectors.groupBy(*_GROUP).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    dealt = _with_group(vectors, blocks).withColumn("block", F.pmod("at", "blocks")).select(*_GROUP, "block", *FEATURES)
+    fields = "group_lang string, group_source string, n_rows bigint, " + ", ".join(f"{c} double" for c in [*_CENTER, *_COV])
+    estimated = dealt.repartition(*_GROUP, "block").groupBy(*_GROUP, "block").applyInPandas(_block_estimate, fields)
     weighted = [(F.sum(F.col(c) * F.col("n_rows")) / F.sum("n_rows")).alias(c) for c in [*_CENTER, *_COV]]
-    pooled = blocks.groupBy(*_GROUP).agg(*weighted)
-    estimates = pooled.select(
-        *_GROUP, F.array(*_CENTER).alias("center"), _inverse(F.array(*_COV)).alias("precision")
-    )
-    return groups.drop("blocks"), estimates
+    return estimated.groupBy(*_GROUP).agg(F.sum("n_rows").alias("n_rows"), *weighted)
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -177,22 +153,25 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def estimates_by_group(shapes: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``(group_lang, group_source, center, precision)`` for every language and source in ``shapes``."""
-    groups, estimates = usual_shapes(shapes, lang, source)
-    own = lambda c: F.when(~F.col("small_group"), F.col(c))
-    wanted = groups.withColumns({"own_lang": own("group_lang"), "own_source": own("group_source")})
-    found = estimates.select(
-        F.col("group_lang").alias("own_lang_"), F.col("group_source").alias("own_source_"),
-        F.col("small_group").alias("small_"), "center", "precision",
-    )
-    same = (
-        F.col("own_lang").eqNullSafe(F.col("own_lang_"))
-        & F.col("own_source").eqNullSafe(F.col("own_source_"))
-        & (F.col("small_group") == F.col("small_"))
-    )
-    return stored(
-        wanted.join(found, same, "left").select("group_lang", "group_source", "center", "precision"), "quality"
+    """``(group_lang, group_source, center, precision)`` for every language and source in ``shapes``.
+
+    ``shapes`` has the columns ``lang``, ``source`` and the struct ``shape``.
+    NULL languages and sources are groups like others.
+    """
+    vectors = shapes.select(
+        F.col(lang).cast("string").alias("group_lang"), F.col(source).cast("string").alias("group_source"),
+        F.xxhash64("shape", *[c for c in shapes.columns if c != "shape"]).alias("at"),
+        *[c.alias(name) for name, c in feature_columns("shape").items()],
     )
+    own = _group_estimates(vectors)
+    whole = _group_estimates(vectors.withColumn("group_source", F.lit(None).cast("string"))).drop("group_source", "n_rows")
+    whole = whole.withColumnsRenamed({c: f"whole_{c}" for c in whole.columns})
+    groups = _with_group(vectors.select(*_GROUP).distinct(), own)
+    groups = groups.join(whole, F.col("group_lang").eqNullSafe(F.col("whole_group_lang")), "left")
+    weight = F.coalesce(F.col("n_rows") / (F.col("n_rows") + LANGUAGE_ROWS), F.lit(0.0))
+    mixed = lambda c: weight * F.coalesce(c, F.lit(0.0)) + (1 - weight) * F.col(f"whole_{c}")
+    arrays = F.array(*map(mixed, _CENTER)).alias("center"), _inverse(F.array(*map(mixed, _COV))).alias("precision")
+    return stored(groups.filter(f"whole_{_CENTER[0]} IS NOT NULL").select(*_GROUP, *arrays), "quality")
 
 
 def distance(shape: str, center: Column, precision: Column) -> Column:

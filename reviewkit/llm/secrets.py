@@ -91,6 +91,8 @@ def scan(blobs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         blobs.select("blob", F.explode(found).alias("f"))
         .filter("f.at is not null")
         .select("blob", "f.rule", "f.kind", "f.least", F.posexplode("f.at").alias("n", "m"))
+        # A version that was recorded twice brings its content twice.
+        .dropDuplicates(["blob", "rule", "n"])
     )
     so_far = W.partitionBy("blob", "rule").orderBy("n")
     end = F.sum(F.col("m.gap") + F.coalesce("m.size", F.lit(0))).over(so_far)
