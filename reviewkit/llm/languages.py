@@ -1,14 +1,15 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a fixed random vector of +1 and -1.  The vector of a letter
-trigram binds its letters: their vectors, shifted by their place, are
-multiplied.  A text's vector is the sum over its trigrams, a language's
-prototype the sum over its documents, each with equal weight, and a text gets
-the language whose prototype has the largest cosine with it.
-
-Letters are lower-cased; a run of anything else is one gap.  Letters beyond
-a to z share a few codes, so any script can be told apart without a larger
-table.
+Every letter of any script has a fixed random vector of +1 and -1, drawn from
+its code point.  The vector of a letter trigram binds its letters: their
+vectors, shifted by their place, are multiplied.  A text's vector is the sum
+over its trigrams, a language's prototype the sum over its documents, each with
+equal weight, and a text gets the language whose prototype has the largest
+cosine with it.
+
+Letters are lower-cased; a run of anything else is one gap.  Vectors are kept
+as bits, so that multiplying them is an exclusive or, and are made for the
+trigrams at hand: no table grows with the number of letters.
 """
 
 from __future__ import annotations
@@ -23,45 +24,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from reviewkit.llm.text_arrays import mix
 from reviewkit.sources.tables import read_table
 
 DIMENSIONS = 1024
-#: One gap, 26 letters and shared codes for all other letters.
-CODES = 40
 UNKNOWN = "und"
-#: Sums of shares are kept as integers of this many parts, so that reruns give equal prototypes.
-PARTS = 1 << 30
+#: Places of a document's vector are kept as integers of this many parts, so that reruns give equal prototypes.
+PARTS = 1 << 20
+#: Bits of a code point, trigrams being three of them in a row, and trigrams whose vectors are made at once.
+POINT_BITS, TRIGRAMS = 21, 4096
 
 
 @lru_cache(maxsize=1)
-def letter_codes() -> np.ndarray:
-    """The code of every code point: 0 for a gap, 1 to 26 for a to z."""
-    codes = np.zeros(sys.maxunicode + 1, np.uint8)
-    letters = np.array([c for c in range(0x80, sys.maxunicode + 1) if chr(c).isalpha()])
-    codes[letters] = 27 + letters * 2654435761 % 4294967296 % (CODES - 27)
-    codes[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    return codes
-
-
-@lru_cache(maxsize=1)
-def trigram_vectors() -> np.ndarray:
-    """The bound vector of every trigram of codes, one row each."""
-    letters = np.random.default_rng(20).integers(0, 2, (CODES, DIMENSIONS), dtype=np.int8) * 2 - 1
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-    return (pairs * letters[None]).reshape(-1, DIMENSIONS)
-
-
-def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct trigrams of a text and the share of each; empty if the text has no letter."""
-    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.concatenate(([0], letter_codes()[points], [0])).astype(np.int64)
-    codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
-    if len(codes) < 3:
-        return np.zeros(0, np.int64), np.zeros(0)
-    counts = np.bincount((codes[:-2] * CODES + codes[1:-1]) * CODES + codes[2:], minlength=CODES**3)
-    found = np.flatnonzero(counts)
-    return found, counts[found] / (len(codes) - 2)
+def _is_letter() -> np.ndarray:
+    """Whether each code point is a lower-case letter, or one of a script without cases."""
+    return np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+
+
+def letter_bits(points: np.ndarray) -> np.ndarray:
+    """The random vector of each code point, one row of packed bits each; 0 stands for a gap."""
+    seeds = mix(points.astype(np.uint64) + np.uint64(1))[:, None]
+    return mix(seeds + np.arange(DIMENSIONS // 64, dtype=np.uint64)).view(np.uint8)
+
+
+def trigram_bits(trigrams: np.ndarray) -> np.ndarray:
+    """The bound vector of each trigram: its letters' bits, shifted by eight places for each place before the last."""
+    last = (1 << POINT_BITS) - 1
+    points = np.concatenate((trigrams >> 2 * POINT_BITS, trigrams >> POINT_BITS & last, trigrams & last))
+    letters, at = np.unique(points, return_inverse=True)
+    bits = letter_bits(letters)
+    first, second, third = at.reshape(3, -1)
+    return np.roll(bits, 2, axis=1)[first] ^ np.roll(bits, 1, axis=1)[second] ^ bits[third]
+
+
+def text_vector(text: str | None) -> np.ndarray | None:
+    """The mean vector of a text's trigrams; None if it has no letter."""
+    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    points = np.concatenate(([0], np.where(_is_letter()[points], points, 0), [0]))
+    points = points[np.concatenate(([True], (points[1:] != 0) | (points[:-1] != 0)))]
+    if len(points) < 3:
+        return None
+    trigrams = points[:-2] << 2 * POINT_BITS | points[1:-1] << POINT_BITS | points[2:]
+    found, counts = np.unique(trigrams, return_counts=True)
+    shares = (counts / len(trigrams)).astype(np.float32)
+    ones = np.zeros(DIMENSIONS, np.float32)
+    for start in range(0, len(found), TRIGRAMS):
+        part = slice(start, start + TRIGRAMS)
+        ones += shares[part] @ np.unpackbits(trigram_bits(found[part]), axis=1).astype(np.float32)
+    return 2 * ones - 1
 
 
 def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
@@ -72,18 +82,15 @@ def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "la
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for name, one in zip(batch.column(0), batch.column(1)):
-                found, share = trigrams(one.as_py())
-                total = shares.setdefault(name.as_py(), np.zeros(CODES**3, np.int64))
-                total[found] += np.rint(share * PARTS).astype(np.int64)
-        for name, total in shares.items():
-            found = np.flatnonzero(total)
-            vector = np.zeros(DIMENSIONS, np.int64)
-            for part in np.array_split(found, max(1, len(found) // 2048)):
-                vector += total[part] @ trigram_vectors()[part].astype(np.int64)
-            columns = [pa.array([name] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(vector >> 10)]
+                vector = text_vector(one.as_py())
+                if vector is not None:
+                    total = sums.setdefault(name.as_py(), np.zeros(DIMENSIONS, np.int64))
+                    total += np.rint(vector * PARTS).astype(np.int64)
+        for name, total in sums.items():
+            columns = [pa.array([name] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)]
             yield pa.RecordBatch.from_arrays(columns, ["name", "place", "value"])
 
     rows = labelled.filter(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), F.col(text))
@@ -105,12 +112,9 @@ def language_of(text: str | Column, prototypes: dict[str, np.ndarray]) -> Column
     table = np.array([prototypes[n] for n in names]).reshape(-1, DIMENSIONS).astype(np.float32)
 
     def nearest(one: str | None) -> tuple[str, float]:
-        found, share = trigrams(one)
-        if not len(found) or not names:
+        vector = text_vector(one)
+        if vector is None or not names:
             return UNKNOWN, 0.0
-        vector = np.zeros(DIMENSIONS, np.float32)
-        for at in range(0, len(found), 4096):
-            vector += share[at : at + 4096].astype(np.float32) @ trigram_vectors()[found[at : at + 4096]].astype(np.float32)
         cosines = table @ vector / max(float(np.linalg.norm(vector)), 1e-30)
         best = int(np.argmax(cosines))
         return names[best], float(np.clip(cosines[best], 0, 1))

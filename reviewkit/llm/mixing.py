@@ -20,6 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reviewkit.llm.rows import row_of
 from reviewkit.sources.tables import read_table
 from reviewkit.workspace import stored
 
@@ -147,7 +148,7 @@ def copies_for_mix(docs: DataFrame, columns: Sequence[str] | None = None, prior:
     the rows are stored.
     """
     rows = docs.select(
-        F.struct(*(columns or docs.columns)).alias("row"),
+        row_of(columns or docs.columns),
         F.xxhash64("doc_id").alias("tie"),
         F.col("source").alias("of_source"),
         word_count("text").alias("size"),

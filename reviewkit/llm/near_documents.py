@@ -29,6 +29,7 @@ from reviewkit.llm.near_groups import (
     new_items,
     signature_arrays,
 )
+from reviewkit.llm.rows import row_of
 from reviewkit.llm.text_arrays import Texts, mix, pieces, runs, window_hashes
 from reviewkit.sources.tables import read_table
 from reviewkit.workspace import stored
@@ -137,9 +138,9 @@ def near_document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """``(doc_id, class_id, kept)`` for every row of ``docs``.
 
     Documents are in one class if equal texts or near-duplicate links connect
-    them, texts under five words only if they are equal; ``class_id`` is the smallest ``doc_id`` of the class and ``kept``
-    marks that document.  Texts without words, NULL included, are classes of
-    their own.
+    them, texts under five words only if they are equal; ``class_id`` is the
+    smallest ``doc_id`` of the class and ``kept`` marks that document.  Texts
+    without words, NULL included, are classes of their own.
     """
     signed = stored(document_signatures(docs), "near_documents")
     contents = signed.filter(F.col("item").isNotNull()).groupBy("item").agg(F.min("doc_id").alias("first_id"))
@@ -162,7 +163,7 @@ def near_document_classes(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class, with its columns unchanged; repeated rows count as copies."""
     kept = near_document_classes(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.md5("text").alias("content"))
+    rows = docs.select(row_of(docs.columns), "doc_id", F.md5("text").alias("content"))
     return (
         rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
         .dropDuplicates(["doc_id", "content"])

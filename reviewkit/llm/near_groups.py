@@ -38,8 +38,8 @@ PLACES = 128
 MOST_SKETCH_BITS = 30
 #: In a band of at most so many items, pairs are rows; larger bands are compared in blocks.
 FEW_ITEMS = 12
-#: Items and characters that a block holds on average.
-BLOCK_ITEMS, BLOCK_CHARS = 500, 1 << 24
+#: Items and characters that a block holds on average, so that a task holds tens of MB at a time.
+BLOCK_ITEMS, BLOCK_CHARS = 500, 1 << 20
 #: Features that are counted in one matrix product.
 PRODUCT_FEATURES = 4096
 
@@ -153,7 +153,7 @@ def _linked_groups(members: DataFrame, features: Features, similarity: float) ->
     def compared(cell: pa.Table) -> pa.Table:
         ids = cell.column("group").combine_chunks().dictionary_encode()
         group = ids.indices.to_numpy().astype(np.int64)
-        keys = _keys(*features(Texts(cell.column("body").combine_chunks())))
+        keys = _text_keys(cell.column("body").combine_chunks(), features)
         total = np.bincount(_owner(keys), minlength=len(group))
         shared = shared_features(keys, len(group))
         close = shared >= (similarity - 1e-12) * np.maximum(total[:, None] + total - shared, 1)
@@ -227,6 +227,15 @@ def jaccard(one: str, two: str, features: Features) -> Column:
     return compared(one, two)
 
 
+def _text_keys(texts: pa.Array, features: Features) -> np.ndarray:
+    """Distinct features of each text in order, found in one piece of the texts after the other."""
+    keys, first = [np.zeros(0, np.uint64)], 0
+    for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        keys.append(_keys(*features(Texts(piece.column("text")))) + (np.uint64(first) << np.uint64(44)))
+        first += piece.num_rows
+    return np.concatenate(keys)
+
+
 def _keys(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Distinct features in order, the owner in the upper 20 bits and 44 bits of the hash below."""
     keys = np.sort((owner.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))

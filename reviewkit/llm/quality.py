@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from reviewkit.llm.quality_stats import text_counts
+from reviewkit.llm.rows import row_of
 from reviewkit.llm.text_arrays import Texts, pieces
 from reviewkit.sources.tables import read_table
 from reviewkit.workspace import stored
@@ -220,7 +221,7 @@ def keep_usual_documents(docs: DataFrame) -> DataFrame:
     """
     shapes = stored(docs.select("doc_id", "lang", "source", text_shape("text").alias("shape")), "quality")
     estimates = estimates_by_group(shapes)
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", text_shape("text").alias("shape"))
+    whole = docs.select(row_of(docs.columns), "lang", "source", text_shape("text").alias("shape"))
     return judged(whole, estimates).filter("kept").select("row.*")
 
 
