@@ -17,6 +17,7 @@ from reviewkit.llm.mixing import mixed_documents
 from reviewkit.llm.near_documents import without_near_copies
 from reviewkit.llm.packing import pack_documents
 from reviewkit.llm.quality import keep_usual_documents
+from reviewkit.llm.rows import quoted
 from reviewkit.sources.tables import read_table
 from reviewkit.workspace import stored
 
@@ -30,7 +31,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Take repeated lines out of the texts; documents with nothing left go."""
     cleaned = without_repeated_lines(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    return cleaned.withColumn("n_chars", length).select(*map(quoted, docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
