@@ -5,7 +5,7 @@ rules (``reviewkit.sources.delivery``), counts every good record (repeated
 ids included) and writes its result.  Rerunning a job overwrites its output.
 Results go to one ordered text file, key-tab-JSON lines, catalog tables or a
 tab-separated folder, as each job states.  All pairing and ranking runs on
-the executors; the single-file writers only concatenate sorted partitions.
+the executors; for a single file, one task puts the finished lines together.
 
 Run one from the command line with ``python -m reviewkit``.
 """

@@ -1,7 +1,7 @@
 """Text sinks.
 
 * ``write_single_text``: one JSON object per line in a single file, rows in a
-  given order.  One task sorts and writes the rows, spilling to disk if needed.
+  given order.  All tasks sort and format; one puts the finished lines together.
 * ``write_key_value``: ``key<TAB>json(value)`` lines.
 * ``write_tsv_directory``: unquoted tab-separated lines, NULL written as ``\\N``.
 * ``write_delivery_csv``: CSV in the delivery format, header in every file.
@@ -24,14 +24,15 @@ ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def write_single_text(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
-    """Write ``df`` as JSON lines into one file at ``path``, ordered by ``order_by``."""
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order_by)
-        .select(F.to_json(F.struct(*df.columns)).alias("value"))
-        .write.mode("overwrite")
-        .text(path)
+    """Write ``df`` as JSON lines into one file at ``path``, ordered by ``order_by``.
+
+    Lines are numbered in their final order where they are sorted, so the task
+    that writes the file only places them by number, spilling to disk if needed.
+    """
+    lines = df.orderBy(*order_by).select(
+        F.to_json(F.struct(*df.columns)).alias("value"), F.monotonically_increasing_id().alias("place")
     )
+    lines.repartition(1).sortWithinPartitions("place").select("value").write.mode("overwrite").text(path)
 
 
 def write_key_value(df: DataFrame, path: str, key: str, value: str) -> None:
