@@ -11,8 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 1 << 18
+#: Text that Spark hands to Python at a time; a batch holds one row at least.
+BATCH_BYTES = 1 << 22
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -22,6 +25,15 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of ``BATCH_BYTES``.
+
+    Spark's own limit is a number of rows, which for long texts are tens of MB
+    in every Python worker and again in the executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit integers evenly over the 64-bit range."""
     x = np.asarray(x, np.uint64)
