@@ -74,6 +74,14 @@ def test_clique_with_small_blocks(spark):
     assert len({tuple(r) for r in co}) == len(co)
 
 
+def test_pairs_of_a_large_group_take_little_space(spark, tmp_path):
+    members = spark.range(1500).selectExpr("'P' AS item", "sha1(string(id)) AS user")
+    pairs_within_groups(members, "item", "user").write.parquet(str(tmp_path / "pairs"))
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    assert pairs.distinct().count() == 1500 * 1499 // 2 and pairs.filter("member_a >= member_b").isEmpty()
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1_000_000
+
+
 def _brute_pairs(rows, k):
     sets = {}
     for u, p in rows:
