@@ -82,6 +82,19 @@ def test_pairs_of_a_large_group_take_little_space(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 1_000_000
 
 
+def test_bag_pairs_equal_a_count_of_all_matches(spark):
+    rng = random.Random(5)
+    rows = [(f"U{rng.randrange(40)}", f"P{min(rng.randrange(30), rng.randrange(30))}", 5) for _ in range(400)]
+    counts = {}
+    for (u, p, _), (v, q, _) in itertools.product(rows, rows):
+        if u < v and p == q:
+            counts.setdefault((u, v), []).append(p)
+    found = bag_pairs_from_records(spark.createDataFrame(rows, "user_id string, product_id string, score int"))
+    # Pairs are many times more than records: none may be gathered again once it is made.
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert sorted(map(tuple, found.collect())) == sorted((*k, len(v), sorted(v)) for k, v in counts.items() if len(v) >= 3)
+
+
 def _brute_pairs(rows, k):
     sets = {}
     for u, p in rows:
