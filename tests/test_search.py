@@ -52,6 +52,18 @@ def test_few_phrases(spark, tmp_path):
     assert [(r.search, r.rnk, r.review_id, r.n_places, r.n_matches) for r in found] == [("so so", 1, 0, 2, 2), ("so so", 2, 1, 1, 2)]
 
 
+def test_frequent_words_are_looked_up_together(spark, tmp_path, monkeypatch):
+    texts = ["so good"] * 50 + ["good so", "so good so good", "good so so good"]
+    search.build_index(spark.createDataFrame(list(enumerate(texts)), "review_id long, text string"), str(tmp_path))
+    kept, stored = [], search.stored
+    monkeypatch.setattr(search, "stored", lambda rows, job: kept.append(stored(rows, job)) or kept[-1])
+    phrases = spark.createDataFrame([("good so",), ("good so so",), ("good so good",)], "phrase string")
+    found = search.search_reviews(spark, str(tmp_path), phrases).collect()
+    assert [(r.search, r.review_id, r.n_matches) for r in found if r.search != "good so"] == [("good so good", 51, 1), ("good so so", 52, 1)]
+    assert sorted(r.review_id for r in found if r.search == "good so") == [50, 51, 52]
+    assert all(rows.count() < 10 for rows in kept)
+
+
 def test_keys_come_back_as_they_were(spark, tmp_path):
     keys = ["plain", "a\\b", "tab\there", "line\nbreak\r", "\\t is no tab", "\\\\", ""]
     write_key_value(spark.createDataFrame([(k, [1]) for k in keys], "k string, v array<int>"), str(tmp_path / "kv"), "k", "v")
