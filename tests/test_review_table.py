@@ -42,6 +42,14 @@ def rows(spark, name):
     return sorted(map(tuple, review_table.current_reviews(spark, name).collect()))
 
 
+def test_tasks_rewrite_small_parts_of_the_table(spark, tmp_path):
+    name = table(spark, tmp_path, "many_reviews")
+    many = reviews(spark, 1).drop("review_id").crossJoin(spark.range(200_000).withColumnRenamed("id", "review_id"))
+    review_table.merge_reviews(spark, name, many)
+    sizes = [r["count"] for r in spark.table(name).groupBy("bucket").count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 60_000
+
+
 def test_feeds_in_any_order_and_again(spark, tmp_path):
     feeds = [
         (review_table.merge_reviews, reviews(spark, 1, 2, 3, 4)),
