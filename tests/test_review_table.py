@@ -106,3 +106,13 @@ def test_both_feeds_match_expected_sql(spark, request, folder, tmp_path):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
     con.execute(f"CREATE VIEW delivered AS SELECT * FROM '{tmp_path}/delivered/*.parquet'")
     assert normalized(found.collect()) == normalized(con.execute(review_table.REVIEW_TABLE_MAINTENANCE_SQL).fetchall())
+
+
+def test_each_task_rewrites_one_part_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewkit.sinks.tables.ROWS_PER_BUCKET", 10)
+    name = table(spark, tmp_path, "many_parts")
+    for ids in (range(300), range(100, 400)):
+        review_table.merge_reviews(spark, name, reviews(spark, *ids))
+        files = [file.name.split("-")[1] for file in (tmp_path / name).rglob("part-*.parquet")]
+        assert len(files) == len(set(files)) == 30
+    assert len(rows(spark, name)) == 400
