@@ -18,9 +18,11 @@ import shlex
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def transform_rows(df: DataFrame, command: Sequence[str], output_schema: str) -> DataFrame:
@@ -60,29 +62,59 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], output_s
 def reduce_groups(
     df: DataFrame,
     keys: Sequence[str],
-    partial: Callable[[pd.DataFrame], pd.DataFrame],
+    partial: Callable,
     partial_schema: str,
-    merge: Callable[[pd.DataFrame], pd.DataFrame],
+    merge: Callable,
     output_schema: str,
     salt_buckets: int = 16,
     salt_by: str | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Reduce each key's rows with user functions, in two phases.
 
     ``partial`` turns some of a key's rows into partial-state rows (its
     output must include the key columns); ``merge`` turns all partial rows of
-    a key into the result rows.  Rows are spread over ``salt_buckets`` slices
-    by a hash of ``salt_by`` (or of all columns), and ``partial`` sees at most
-    one Arrow batch of a slice (``spark.sql.execution.arrow.maxRecordsPerBatch``).
+    a key into the result rows.  Both get a pandas frame and return one.  With
+    ``arrays`` they get a dictionary of NumPy arrays instead and return one row
+    as a tuple, which is many times faster where most groups are small.
+    Rows are spread over ``salt_buckets`` slices by a hash of ``salt_by`` (or of
+    all columns), and ``partial`` sees at most one Arrow batch of a slice
+    (``spark.sql.execution.arrow.maxRecordsPerBatch``).
     """
     def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            groups = batch.groupby(list(keys), sort=False, dropna=False)
             if len(batch):
-                yield pd.concat([partial(group) for _, group in groups], ignore_index=True)
+                yield reduced(batch, _starts(batch, keys), partial, partial_names)
 
+    def merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = None  # The last key's rows, which may go on in the next batch.
+        for batch in batches:
+            if len(batch):
+                rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+                *starts, last = _starts(rows, keys)
+                waiting = rows.iloc[last:]
+                if starts:
+                    yield reduced(rows.iloc[:last], starts, merge, output_names)
+        if waiting is not None:
+            yield reduced(waiting, [0], merge, output_names)
+
+    def reduced(rows: pd.DataFrame, starts: list[int], function: Callable, names: list[str]) -> pd.DataFrame:
+        spans = zip(starts, [*starts[1:], len(rows)])
+        if not arrays:
+            return pd.concat([function(rows.iloc[start:end]) for start, end in spans], ignore_index=True)
+        columns = {name: rows[name].to_numpy() for name in rows}
+        groups = ({name: column[start:end] for name, column in columns.items()} for start, end in spans)
+        return pd.DataFrame.from_records(list(map(function, groups)), columns=names)
+
+    partial_names, output_names = (StructType.fromDDL(schema).names for schema in (partial_schema, output_schema))
     salt_src = F.col(salt_by) if salt_by else F.struct(*df.columns)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
     sliced = salted.repartition(*keys, "_salt").sortWithinPartitions(*keys).drop("_salt")
     partials = sliced.mapInPandas(reduce_batches, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(merge, output_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(merge_batches, output_schema)
+
+
+def _starts(rows: pd.DataFrame, keys: Sequence[str]) -> list[int]:
+    """Where each group begins in rows that are sorted by ``keys``."""
+    numbers = rows.groupby(list(keys), sort=False, dropna=False).ngroup().to_numpy()
+    return [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist()]

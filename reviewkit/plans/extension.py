@@ -52,34 +52,20 @@ def grouped_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     The reduction functions are defined inline so they travel to the workers
     with the job.
     """
-    def _score_partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        scores = pdf["score"].dropna().astype("float64")
-        return pd.DataFrame(
-            {
-                "user_id": [pdf["user_id"].iloc[0]],
-                "n_reviews": [len(pdf)],
-                "n_scored": [len(scores)],
-                "score_sum": [scores.sum()],
-                "score_sq_sum": [(scores * scores).sum()],
-                "first_epoch_s": [pdf["epoch_s"].min()],
-                "last_epoch_s": [pdf["epoch_s"].max()],
-            }
+    def _score_partial(group: dict[str, np.ndarray]) -> tuple:
+        scores, seconds = group["score"].astype("float64"), group["epoch_s"]
+        scores = scores[~np.isnan(scores)]
+        return (
+            group["user_id"][0], len(seconds), len(scores), scores.sum(), (scores * scores).sum(),
+            np.fmin.reduce(seconds), np.fmax.reduce(seconds),
         )
 
-
-    def _score_merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = pdf["n_scored"].sum()
-        mean = pdf["score_sum"].sum() / n if n else None
-        var = pdf["score_sq_sum"].sum() / n - mean * mean if n else None
-        return pd.DataFrame(
-            {
-                "user_id": [pdf["user_id"].iloc[0]],
-                "n_reviews": [int(pdf["n_reviews"].sum())],
-                "mean_score": [mean],
-                "score_stddev": [max(var, 0.0) ** 0.5 if var is not None else None],
-                "first_epoch_s": [pdf["first_epoch_s"].min()],
-                "last_epoch_s": [pdf["last_epoch_s"].max()],
-            }
+    def _score_merge(group: dict[str, np.ndarray]) -> tuple:
+        n, total, squares = (group[c].sum() for c in ("n_scored", "score_sum", "score_sq_sum"))
+        mean = total / n if n else None
+        return (
+            group["user_id"][0], group["n_reviews"].sum(), mean, max(squares / n - mean * mean, 0.0) ** 0.5 if n else None,
+            np.fmin.reduce(group["first_epoch_s"]), np.fmax.reduce(group["last_epoch_s"]),
         )
 
     reviews = distinct_reviews(
@@ -96,6 +82,7 @@ def grouped_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_epoch_s long, last_epoch_s long",
         salt_buckets=4,
         salt_by="review_id",
+        arrays=True,
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +205,22 @@ def test_group_reduction_sees_one_batch_at_a_time(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {r.k: r.n for r in found} == {"true": 100, "false": 4900} and max(r.most for r in found) <= 100
+
+
+def test_small_groups_are_reduced_as_arrays(spark):
+    def most(group):
+        assert isinstance(group["id"], np.ndarray)
+        return group["k"][0], len(group["id"]), group["id"].max()
+
+    def total(group):
+        return group["k"][0], group["n"].sum(), group["most"].max()
+
+    rows = spark.range(3000).select((F.col("id") % 700).cast("string").alias("k"), "id").withColumn("k", F.nullif("k", F.lit("5")))
+    schema = "k string, n long, most long"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = reduce_groups(rows, ["k"], most, schema, total, schema, 4, arrays=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = rows.groupBy("k").agg(F.count("id"), F.max("id")).collect()
+    assert set(map(tuple, found)) == set(map(tuple, expected)) and len(found) == 700
