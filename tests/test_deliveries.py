@@ -126,3 +126,13 @@ def test_records_across_blocks_and_tasks(spark, tmp_path):
             spark.conf.unset(name)
     assert sorted(numbers) == list(range(1, body.count("\n") + 2))
     assert {r.review_id: r.text for r in found} == dict(enumerate(texts)) | {5000: "a\n\nb"}
+
+
+def test_lines_are_not_copied_or_moved_to_find_their_place(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("one\ntwo\n")
+    lines = scan_delivery_files(spark, str(tmp_path / "*.csv"))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2]
+    for frame in (lines, assemble_records(lines)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert "BuildLeft" not in plan
