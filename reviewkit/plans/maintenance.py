@@ -11,10 +11,10 @@ from reviewkit.operators.dedup import distinct_reviews as dedup_reviews
 from reviewkit.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewkit.sinks.tables import write_table
 from reviewkit.sinks.text import write_delivery_csv
-from reviewkit.sources.delivery import good_records, parse_deliveries
+from reviewkit.sources.delivery import parse_deliveries
 from reviewkit.sources.files import scan_delivery_files
 from reviewkit.sources.tables import read_reviews
-from reviewkit.workspace import job_dir
+from reviewkit.workspace import job_dir, stored
 
 PREVIEW_ROWS = 10
 MAX_LAG_S = 30 * 24 * 3600
@@ -53,11 +53,12 @@ def export_delivery_csv(spark: SparkSession, reviews: DataFrame, out_dir: str) -
     Raises when a record does not survive the round trip as exactly one good record.
     """
     write_delivery_csv(reviews.select(*REVIEW_COLUMNS), out_dir)
-    parsed = parse_deliveries(scan_delivery_files(spark, f"{out_dir}/*.csv"))
+    parsed = parse_deliveries(scan_delivery_files(spark, f"{out_dir}/*.csv")).select("reason", *REVIEW_COLUMNS)
+    parsed = stored(parsed, "csv_export")
     rejected = parsed.filter(F.col("reason").isNotNull()).count()
     if rejected:
         raise ValueError(f"{rejected} exported records do not read back as reviews")
-    return good_records(parsed).select(*REVIEW_COLUMNS)
+    return parsed.filter(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
 
 
 def reviews_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,10 @@ def test_top_products_stream_writes_only_users_with_new_reviews(spark):
     log = spark.read.parquet(f"{out}/top")
     last = log.agg(F.max(incremental.BATCH_COL)).first()[0]
     assert {r.user_id for r in log.filter(F.col(incremental.BATCH_COL) == last).collect()} == {"U1"}
+
+
+def test_exported_files_are_parsed_once(spark):
+    reviews = spark.createDataFrame([(1, "P", "U", "n", 0, 0, 5, 0, "s", "t")], REVIEW_SCHEMA)  # Made up for the test.
+    back = export_delivery_csv(spark, reviews, os.path.join(_fresh_dir(), "csv"))
+    assert "regexp_extract_all" not in back._jdf.queryExecution().optimizedPlan().toString()
+    assert back.count() == 1
