@@ -116,3 +116,12 @@ def test_each_task_rewrites_one_part_of_the_table(spark, tmp_path, monkeypatch):
         files = [file.name.split("-")[1] for file in (tmp_path / name).rglob("part-*.parquet")]
         assert len(files) == len(set(files)) == 30
     assert len(rows(spark, name)) == 400
+
+
+def test_more_tasks_rewrite_a_table_that_has_grown(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewkit.sinks.tables.ROWS_PER_BUCKET", 10)
+    name = table(spark, tmp_path, "grown_parts")
+    for ids in (range(20), range(10, 400), range(400)):
+        review_table.merge_reviews(spark, name, reviews(spark, *ids))
+        sizes = [r["count"] for r in spark.table(name).groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == len({r[0] for r in rows(spark, name)}) == max(ids) + 1 and max(sizes) < 40

@@ -106,3 +106,14 @@ def test_exported_files_are_parsed_once(spark):
     back = export_delivery_csv(spark, reviews, os.path.join(_fresh_dir(), "csv"))
     assert "regexp_extract_all" not in back._jdf.queryExecution().optimizedPlan().toString()
     assert back.count() == 1
+
+
+def test_batches_of_several_files(spark):
+    # Invented reviews, one file for each of four products.
+    base = _fresh_dir()
+    for i in range(4):
+        review = (i, f"P{i}", "U", None, 0, 0, 5, 1293840000, None, "text")
+        spark.createDataFrame([review], REVIEW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    counts = incremental.product_review_counts(spark, f"{base}/landing", f"{base}/out", files_per_batch=2)
+    assert sorted((r.product_id, r.n_reviews) for r in counts.collect()) == [(f"P{i}", 1) for i in range(4)]
+    assert spark.read.parquet(f"{base}/out/counts").select(incremental.BATCH_COL).distinct().count() == 2
