@@ -7,10 +7,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from reviewkit.llm import languages, line_dedup, near_documents
+from reviewkit.llm.text_arrays import Texts
 
 WORDS = [a + b + c for a in ("ba", "ke", "lo", "mi", "nu") for b in ("ra", "ste", "vo", "li") for c in ("n", "x", "de", "ping")]
 
@@ -68,6 +70,16 @@ def test_lines_equal_a_comparison_of_all_pairs(spark):
         assert found[i].text == "\n".join(left) and found[i].lines_removed == text.count("\n") + 1 - len(left)
 
 
+def test_shingles_of_lines_with_long_characters():
+    texts = Texts(pa.array(["é 中文 \U0001f600x\nab\n\nabcdefg", None, "中文", "abcdefg\nabcde"]))
+    starts, ends, _, _ = line_dedup.worded_lines(texts)
+    line, hashes = line_dedup.line_shingles(texts, starts, ends)
+    lines = [texts.data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+    runs = [(i, x[k : k + 5]) for i, x in enumerate(lines) for k in range(max(1, len(x) - 4))]
+    assert Counter(line.tolist()) == Counter(i for i, _ in runs)
+    assert len(set(hashes.tolist())) == len({run for _, run in runs})
+
+
 def test_added_columns_replace_those_of_the_same_name(spark):
     rows = [(1, "one line here\nanother line", 7, "x"), (2, "one line here", 8, "y"), (3, None, 9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines_removed int, `item.body` string")
